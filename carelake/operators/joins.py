@@ -1,0 +1,23 @@
+"""Join helpers: broadcast a dimension only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Dimensions at or below this many rows are broadcast; larger ones fall back to a shuffle join in
+# which adaptive execution splits skewed keys (one provider can hold a tenth of all encounters).
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      known_rows: int | None = None) -> DataFrame:
+    """Mark ``dim`` for broadcast when it has at most ``max_rows`` rows.
+
+    ``known_rows`` is a bound proven by construction (a calendar's day count); otherwise the rows
+    are counted, which for a dimension is a cheap scan of one key column.
+    """
+    n = known_rows
+    if n is None:
+        n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
