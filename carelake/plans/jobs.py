@@ -420,3 +420,106 @@ def refresh_restart(spark, source_dir):
         except rf.RefreshHalted:
             pass
     return rf.refresh(spark, landed, root)
+
+
+# ---------------------------------------------------------------- summaries and ad-hoc SQL
+def screen_sql(spark, source_dir):
+    """Screen every generated SQL statement: cleaned text, verdict, reason and row cap."""
+    from carelake.operators import screening
+
+    req = _raw(spark, source_dir, "sql_requests")
+    return screening.screen_sql(req).select("request_id", "cleaned_sql", "verdict", "reason",
+                                            "row_cap")
+
+
+def screen_verdicts_monthly(spark, source_dir):
+    """Screened statements per month, verdict and reason."""
+    from carelake.operators import screening
+
+    return screening.verdicts_monthly(screening.screen_sql(_raw(spark, source_dir, "sql_requests")))
+
+
+def kpi_digest(spark, source_dir):
+    """Recent utilization, costliest conditions and overall readmission rate as one JSON payload."""
+    from carelake.operators import insights
+
+    fact = fact_encounters(spark, source_dir)
+    monthly = agg.recent_utilization(agg.utilization_monthly(fact))
+    top = agg.top_conditions(agg.cost_by_condition(clean_conditions(spark, source_dir), fact))
+    overall = agg.overall_readmission_rate(agg.readmission_by_provider_month(fact))
+    return insights.kpi_digest(monthly, top, overall)
+
+
+def summarize_rows(spark, source_dir, complete=None, model: str = "first-sentence"):
+    """One-line headlines of the logged executive summaries, written by a text model."""
+    from carelake.operators import insights
+
+    log = _raw(spark, source_dir, "summary_log").filter(F.col("summary").isNotNull())
+    prompts = log.select(F.concat(F.lit("Give a one-line headline for this summary:\n"),
+                                  F.col("summary")).alias("prompt"))
+    return insights.summarize_rows(prompts, "prompt", complete or insights.first_sentence, model)
+
+
+def exec_summary_job(spark, source_dir, complete=None, model: str = "kpi-writer"):
+    """Digest the gold KPIs, have a text model summarize them and append it to the summary log."""
+    from carelake.operators import insights
+
+    lake = Lake(spark, new_work_dir(spark, "summary"))
+    rows = insights.executive_summary(kpi_digest(spark, source_dir),
+                                      complete or insights.kpi_writer, model)
+    # Written once, then read back: a retried task must not produce a second, different text.
+    rows.write.mode("append").parquet(lake.path("gold", "exec_summary"))
+    return spark.read.parquet(lake.path("gold", "exec_summary"))
+
+
+def _gold_lake(spark, source_dir) -> Lake:
+    lake = _lake_with_bronze(spark, source_dir)
+    rf.build_silver(lake, HISTORY_AT)
+    rf.build_gold(lake)
+    return lake
+
+
+def query_gold(spark, source_dir):
+    """Run every accepted generated statement on freshly built gold tables, capped at 200 rows."""
+    from carelake.operators import insights
+
+    _gold_lake(spark, source_dir)
+    return insights.query_gold(spark, _raw(spark, source_dir, "sql_requests"))
+
+
+def ask_gold_question(spark, source_dir, generate=None, narrate=None):
+    """Answer each logged question: generated SQL (the logged statement unless a model is given),
+    screened, run on gold with caps, and narrated from at most 25 result rows."""
+    from carelake.operators import insights
+
+    _gold_lake(spark, source_dir)
+    req = _raw(spark, source_dir, "sql_requests")
+    if generate is not None:
+        gen = insights.summarize_rows(req, "question", generate, "generator", keep=["request_id"])
+        req = req.drop("generated_sql").join(
+            gen.select("request_id", F.col("summary").alias("generated_sql")), "request_id")
+    answers = insights.query_gold(spark, req).join(req.select("request_id", "question"),
+                                                   "request_id")
+    tell = narrate or insights.narrate
+
+    def answer(batches):
+        for pdf in batches:
+            pdf["answer"] = [tell(q, c, r) for q, c, r in
+                             zip(pdf["question"], pdf["columns"], pdf["rows_json"])]
+            yield pdf[["request_id", "question", "cleaned_sql", "verdict", "reason", "status",
+                       "row_count", "answer"]]
+
+    schema = ("request_id string, question string, cleaned_sql string, verdict string, "
+              "reason string, status string, row_count int, answer string")
+    return answers.mapInPandas(answer, schema)
+
+
+def readmission_risk_model(spark, source_dir):
+    """Fit a readmission-risk model on training stays and score every inpatient stay."""
+    from carelake.operators import risk_model
+
+    feats = risk_model.stay_features(fact_encounters(spark, source_dir),
+                                     dim_patient(spark, source_dir))
+    feats = feats.checkpoint()
+    model = risk_model.fit_risk_model(feats)
+    return risk_model.score_stays(model, feats)

@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "carelake", shuffle_parti
     builder = (SparkSession.builder.master(master).appName(app)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "8g"))
     for key, value in {**LAKE_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
