@@ -13,6 +13,9 @@ LAKE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Landed CSV headers are checked against the expected columns on every read, including reads
+    # that need no column (a row count); with pruning Spark would skip the check for those.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
 }
 
 
