@@ -20,15 +20,16 @@ def with_readmission_flag(encounters: DataFrame, days: int = 30, column: str = "
     encounter id) starts 0 to ``days`` calendar days after this stay's discharge date. Only the
     next stay is tested; open stays, last stays and non-inpatient encounters get 0.
 
-    Inpatient and other encounters are sequenced separately in one pass (the key includes the
-    inpatient flag), so the flag needs no join back to the encounters.
+    Every encounter class is sequenced per patient in one pass (the key is patient and class, and
+    the inpatient sequence is the one whose class is exactly ``inpatient``), so the flag needs no
+    join back to the encounters, and a caller's filter on the class is pushed below the window.
     """
-    staged = encounters.withColumn("_inpatient", F.col("encounter_class") == F.lit(INPATIENT))
-    seq = with_neighbor(staged, ["patient_id", "_inpatient"], STAY_ORDER,
+    seq = with_neighbor(encounters, ["patient_id", "encounter_class"], STAY_ORDER,
                         month_bucket("start_ts"), ["start_ts"], "next", prefix="_next_")
     gap = F.datediff(F.to_date("_next_start_ts"), F.to_date("stop_ts"))
-    flag = F.when(F.col("_inpatient") & gap.between(0, days), 1).otherwise(0).cast("int")
-    return seq.withColumn(column, flag).drop("_inpatient", "_next_start_ts")
+    inpatient = F.col("encounter_class") == F.lit(INPATIENT)
+    flag = F.when(inpatient & gap.between(0, days), 1).otherwise(0).cast("int")
+    return seq.withColumn(column, flag).drop("_next_start_ts")
 
 
 def flag_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:

@@ -5,6 +5,11 @@ time order. A window partitioned by patient alone would put every row of a hot k
 These helpers partition by (key, time bucket) instead, so a key's rows spread over many tasks, and
 link neighbouring buckets through a small table with one row per non-empty (key, bucket). That
 table has at most as many rows per key as there are buckets in the data's time range.
+
+Keys must not be NULL. The link join uses plain equality on (key, bucket), the same columns the
+window already partitioned the rows by, so the large side is not shuffled again; only the small
+link table moves. The input is scanned twice (rows and bucket edges), so an expensive input
+should be materialized first (see :func:`carelake.session.materialize`).
 """
 
 from __future__ import annotations
@@ -24,11 +29,8 @@ def month_bucket(ts: str | Column) -> Column:
 
 
 def _link(staged: DataFrame, links: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """Left-join the per-bucket link column ``out`` onto the rows, keys compared NULL-safely."""
-    renamed = links.select(*[F.col(k).alias(f"_lk_{k}") for k in [*keys, BUCKET]], out)
-    cond = [staged[k].eqNullSafe(renamed[f"_lk_{k}"]) for k in [*keys, BUCKET]]
-    joined = staged.join(renamed, cond, "left")
-    return joined.drop(*[f"_lk_{k}" for k in [*keys, BUCKET]])
+    """Left-join the per-bucket link column ``out`` onto the rows by (key, bucket)."""
+    return staged.join(links.select(*keys, BUCKET, out), [*keys, BUCKET], "left")
 
 
 def with_neighbor(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: Column,

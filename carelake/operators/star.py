@@ -67,10 +67,15 @@ def length_of_stay_days(start: str = "start_ts", stop: str = "stop_ts") -> F.Col
     return F.round(secs / F.lit(86400), 2).cast("double")
 
 
-def fact_encounters(encounters: DataFrame, days: int = 30) -> DataFrame:
+def fact_encounters(encounters: DataFrame, days: int = 30, flags: bool = True) -> DataFrame:
     """One row per clean encounter with readmission flag, date key, stay length and
-    out-of-pocket cost (claim minus coverage, possibly negative)."""
-    flagged = with_readmission_flag(encounters, days)
+    out-of-pocket cost (claim minus coverage, possibly negative).
+
+    With ``flags=False`` the readmission flag (a per-patient sequence, the one costly step) is
+    left out, for reports that never read it.
+    """
+    flagged = with_readmission_flag(encounters, days) if flags else encounters
+    tail = ["readmitted_30d"] if flags else []
     return flagged.select(
         "encounter_id", "patient_id", "provider_id", "payer_id", "organization_id",
         "encounter_class", "start_ts", "stop_ts",
@@ -78,7 +83,7 @@ def fact_encounters(encounters: DataFrame, days: int = 30) -> DataFrame:
         length_of_stay_days().alias("length_of_stay_days"),
         "base_cost", "total_claim_cost", "payer_coverage",
         (F.col("total_claim_cost") - F.col("payer_coverage")).alias("patient_out_of_pocket"),
-        "reason_desc", "readmitted_30d")
+        "reason_desc", *tail)
 
 
 def star_join(fact: DataFrame, patients: DataFrame | None = None,

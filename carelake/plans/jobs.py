@@ -19,7 +19,7 @@ from carelake.operators import measures as ms
 from carelake.operators import readmission as rd
 from carelake.operators import star
 from carelake.plans import refresh as rf
-from carelake.session import new_work_dir, prepare
+from carelake.session import materialize, new_work_dir, prepare
 from carelake.sources import landing
 from carelake.sources.lake import Lake
 from carelake.sources.tables import SOURCE_TABLES, read_source
@@ -124,8 +124,8 @@ def current_patients(spark, source_dir):
 
 def patient_address_at_encounter(spark, source_dir):
     """Each clean encounter with the patient's address version valid at its start."""
-    h = patient_history_all_batches(spark, source_dir)
-    return hist.address_at(clean_encounters(spark, source_dir), h)
+    h = materialize(patient_history_all_batches(spark, source_dir))
+    return hist.address_at(materialize(clean_encounters(spark, source_dir)), h)
 
 
 # ---------------------------------------------------------------- gold model
@@ -135,8 +135,17 @@ def flag_readmissions(spark, source_dir):
 
 
 def fact_encounters(spark, source_dir):
-    """The encounter fact table."""
-    return star.fact_encounters(clean_encounters(spark, source_dir))
+    """The encounter fact table.
+
+    Clean encounters are checkpointed first: the readmission sequence reads them twice (rows and
+    month edges), and the newest-version dedupe behind them should run once.
+    """
+    return star.fact_encounters(materialize(clean_encounters(spark, source_dir)))
+
+
+def _fact_unflagged(spark, source_dir):
+    """The fact without the readmission flag, for reports that do not use it."""
+    return star.fact_encounters(clean_encounters(spark, source_dir), flags=False)
 
 
 def dim_patient(spark, source_dir, as_of: dt.date = star.AS_OF):
@@ -185,7 +194,7 @@ def cost_by_condition(spark, source_dir):
 
 def utilization_monthly(spark, source_dir):
     """Encounters, patients, claim cost and stay per start month and class."""
-    return agg.utilization_monthly(fact_encounters(spark, source_dir))
+    return agg.utilization_monthly(_fact_unflagged(spark, source_dir))
 
 
 def overall_readmission_rate(spark, source_dir):
@@ -195,18 +204,18 @@ def overall_readmission_rate(spark, source_dir):
 
 def readmission_episodes(spark, source_dir):
     """Inpatient stays chained into episodes by 30-day readmissions."""
-    return rd.readmission_episodes(fact_encounters(spark, source_dir))
+    return rd.readmission_episodes(materialize(fact_encounters(spark, source_dir)))
 
 
 # ---------------------------------------------------------------- reports
 def cost_by_payer(spark, source_dir):
     """Encounters and total claim per payer name, costliest first."""
-    return agg.cost_by_payer(fact_encounters(spark, source_dir), clean_payers(spark, source_dir))
+    return agg.cost_by_payer(_fact_unflagged(spark, source_dir), clean_payers(spark, source_dir))
 
 
 def top_payer(spark, source_dir):
     """The payer name with the highest total claim."""
-    return agg.top_payer(fact_encounters(spark, source_dir), clean_payers(spark, source_dir))
+    return agg.top_payer(_fact_unflagged(spark, source_dir), clean_payers(spark, source_dir))
 
 
 def provider_readmission_ranking(spark, source_dir):
@@ -233,12 +242,12 @@ def top_conditions(spark, source_dir):
 
 def los_by_age_group(spark, source_dir):
     """Mean inpatient stay per patient age band."""
-    return agg.los_by_age_group(fact_encounters(spark, source_dir), dim_patient(spark, source_dir))
+    return agg.los_by_age_group(_fact_unflagged(spark, source_dir), dim_patient(spark, source_dir))
 
 
 def er_by_year(spark, source_dir):
     """Emergency encounters per start year."""
-    return agg.er_by_year(fact_encounters(spark, source_dir))
+    return agg.er_by_year(_fact_unflagged(spark, source_dir))
 
 
 def cost_by_provider_specialty(spark, source_dir):
@@ -249,7 +258,7 @@ def cost_by_provider_specialty(spark, source_dir):
 
 def out_of_pocket_by_payer_year(spark, source_dir):
     """Out-of-pocket cost and coverage per payer name and start year."""
-    return agg.out_of_pocket_by_payer_year(fact_encounters(spark, source_dir),
+    return agg.out_of_pocket_by_payer_year(_fact_unflagged(spark, source_dir),
                                            clean_payers(spark, source_dir))
 
 
@@ -265,18 +274,18 @@ def procedure_cost_by_code(spark, source_dir):
 
 def los_quantiles_by_class(spark, source_dir):
     """Approximate median and 90th percentile stay per class."""
-    return agg.los_quantiles_by_class(fact_encounters(spark, source_dir))
+    return agg.los_quantiles_by_class(_fact_unflagged(spark, source_dir))
 
 
 def claim_quantiles_by_payer(spark, source_dir):
     """Approximate median and 95th percentile claim per payer name."""
-    return agg.claim_quantiles_by_payer(fact_encounters(spark, source_dir),
+    return agg.claim_quantiles_by_payer(_fact_unflagged(spark, source_dir),
                                         clean_payers(spark, source_dir))
 
 
 def approx_patients_by_month_class(spark, source_dir):
     """Estimated distinct patients per start month and class."""
-    return agg.approx_patients_by_month_class(fact_encounters(spark, source_dir))
+    return agg.approx_patients_by_month_class(_fact_unflagged(spark, source_dir))
 
 
 # ---------------------------------------------------------------- measures
@@ -316,12 +325,12 @@ def measures_by_age_group_emergency(spark, source_dir):
 
 def cost_yoy_by_year(spark, source_dir):
     """Total claim per calendar year against the year before."""
-    return ms.cost_yoy(fact_encounters(spark, source_dir), "year")
+    return ms.cost_yoy(_fact_unflagged(spark, source_dir), "year")
 
 
 def cost_yoy_by_month(spark, source_dir):
     """Total claim per calendar month against the same month a year before."""
-    return ms.cost_yoy(fact_encounters(spark, source_dir), "month")
+    return ms.cost_yoy(_fact_unflagged(spark, source_dir), "month")
 
 
 def latest_summary(spark, source_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects. UTC makes month, year and date keys independent of the host.
 LAKE_CONF = {
@@ -64,3 +64,14 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint root for one job run's written tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/carelake-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage by checkpointing ``df`` into the shared checkpoint folder.
+
+    Used where a derived frame (for example deduplicated encounters) feeds several branches of
+    one plan, so the expensive part runs once and a lost executor re-reads the checkpoint instead
+    of recomputing from the raw scan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
