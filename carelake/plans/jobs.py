@@ -482,9 +482,14 @@ def exec_summary_job(spark, source_dir, complete=None, model: str = "kpi-writer"
 
 
 def _gold_lake(spark, source_dir) -> Lake:
-    lake = _lake_with_bronze(spark, source_dir)
-    rf.build_silver(lake, HISTORY_AT)
-    rf.build_gold(lake)
+    """Gold tables written from silver frames computed straight from the landed tables."""
+    lake = Lake(spark, new_work_dir(spark, "gold"))
+    silver = {"patients": hist.scd2_initial(clean_patients(spark, source_dir), HISTORY_AT),
+              "encounters": clean_encounters(spark, source_dir),
+              "conditions": clean_conditions(spark, source_dir),
+              "providers": clean_providers(spark, source_dir),
+              "payers": clean_payers(spark, source_dir)}
+    rf.build_gold(lake, silver=silver)
     return lake
 
 

@@ -73,15 +73,17 @@ def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True)
 
 
 def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = star.CALENDAR_START,
-               cal_end: dt.date = star.CALENDAR_END) -> dict[str, int]:
+               cal_end: dt.date = star.CALENDAR_END, silver: dict[str, DataFrame] | None = None
+               ) -> dict[str, int]:
     """Build the star schema and its aggregates from silver, then expose gold to SQL.
 
-    The fact is written once and read back for the three aggregates, so the readmission window
-    runs once per refresh.
+    ``silver`` may supply the silver frames directly instead of the stored silver tables. The
+    fact is written once and read back for the three aggregates, so the readmission window runs
+    once per refresh.
     """
     spark = lake.spark
-    s = {t: lake.read_table("silver", t) for t in
-         ["patients", "encounters", "conditions", "providers", "payers"]}
+    s = silver or {t: lake.read_table("silver", t) for t in
+                   ["patients", "encounters", "conditions", "providers", "payers"]}
     lake.replace_table(star.dim_date(spark, cal_start, cal_end), "gold", "dim_date")
     lake.replace_table(star.dim_patient(hist.scd2_current(s["patients"]), as_of), "gold",
                        "dim_patient")

@@ -13,10 +13,20 @@ HDFS and object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 LAYERS = ("bronze", "silver", "gold")
 
 
+def cluster_by_date(df: DataFrame, date_col: str = "ingest_date") -> DataFrame:
+    """Rebalance rows by batch date before a date-partitioned write.
+
+    Without it every task writes one file into every date folder it touches (tasks x dates small
+    files). The rebalance hint hash-clusters rows by date, and adaptive execution then splits a
+    date holding a large share of the rows into several tasks and merges small ones, so files
+    come out at a reasonable size either way, without a sampling pass.
+    """
+    return df.hint("rebalance", date_col)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,7 +124,7 @@ class Lake:
     # -- bronze -----------------------------------------------------------------------------
     def append_bronze(self, df: DataFrame, table: str) -> None:
         """Load landed rows into bronze, replacing the partitions of the dates present."""
-        (df.write.mode("overwrite")
+        (cluster_by_date(df).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("ingest_date")
          .parquet(self.path("bronze", table)))
