@@ -275,6 +275,200 @@ WHERE generated_at = (SELECT max(generated_at) FROM summary_log)
 ORDER BY summary DESC NULLS LAST LIMIT 1
 """
 
+
+ENCOUNTER_REJECTS = f"""
+SELECT Id AS encounter_id, ingest_date, _source_file,
+       CASE WHEN PATIENT IS NULL THEN 'missing_patient' ELSE 'bad_start' END AS reason,
+       CAST(1 AS BIGINT) AS count
+FROM {_newest("encounters", ENCOUNTER_SRC, "Id", "Id IS NOT NULL")}
+WHERE PATIENT IS NULL OR try_cast(START AS TIMESTAMPTZ) IS NULL
+UNION ALL
+SELECT NULL, NULL, NULL, 'missing_id', count(*) FROM encounters WHERE Id IS NULL HAVING count(*) > 0
+"""
+
+_MONEY2 = "CAST(round(sum(CAST({x} AS DECIMAL(20, 6))), 2) AS DOUBLE)"
+
+PROCEDURE_COST_BY_ENCOUNTER = f"""
+SELECT encounter_id, count(*) AS procedures, count(DISTINCT procedure_code) AS distinct_codes,
+       {_MONEY2.format(x="base_cost")} AS procedure_cost
+FROM ({PROCEDURES_LATEST_BATCH}) GROUP BY encounter_id
+"""
+
+PROCEDURE_COST_BY_CODE = f"""
+SELECT procedure_code, max(procedure_desc) AS procedure_desc, count(*) AS procedures,
+       count(DISTINCT encounter_id) AS encounters,
+       {_MONEY2.format(x="base_cost")} AS total_cost, {_avg2("base_cost")} AS avg_cost
+FROM ({PROCEDURES_LATEST_BATCH}) GROUP BY procedure_code
+"""
+
+COST_BY_PROVIDER_SPECIALTY = f"""
+WITH {_FACT}, prov AS ({CLEAN_PROVIDERS})
+SELECT prov.specialty, count(*) AS encounters,
+       {_MONEY2.format(x="fact.total_claim_cost")} AS total_cost,
+       count(*) FILTER (WHERE fact.encounter_class = 'inpatient') AS inpatient_discharges,
+       {_rate("sum(fact.readmitted_30d)", "count(*) FILTER (WHERE fact.encounter_class = 'inpatient')")}
+           AS readmission_rate
+FROM fact LEFT JOIN prov ON prov.provider_id = fact.provider_id
+GROUP BY prov.specialty
+"""
+
+OUT_OF_POCKET_BY_PAYER_YEAR = f"""
+WITH {_FACT}, pay AS ({CLEAN_PAYERS})
+SELECT pay.payer_name, CAST(year(fact.start_ts) AS INTEGER) AS year, count(*) AS encounters,
+       {_MONEY2.format(x="fact.total_claim_cost")} AS claim_cost,
+       {_MONEY2.format(x="fact.payer_coverage")} AS coverage,
+       {_MONEY2.format(x="fact.patient_out_of_pocket")} AS out_of_pocket,
+       {_avg2("fact.patient_out_of_pocket")} AS avg_out_of_pocket
+FROM fact LEFT JOIN pay ON pay.payer_id = fact.payer_id
+GROUP BY ALL
+"""
+
+COST_YOY_BY_MONTH = f"""
+WITH {_FACT},
+m AS (SELECT year(start_ts) * 12 + month(start_ts) - 1 AS p, sum(total_claim_cost) AS cost
+      FROM fact WHERE CAST(start_ts AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2030-12-31'
+      GROUP BY 1),
+periods AS (SELECT range AS p FROM range(2010 * 12, 2031 * 12))
+SELECT CAST(periods.p // 12 AS INTEGER) AS year, CAST(periods.p % 12 + 1 AS INTEGER) AS month,
+       cur.cost AS total_claim_cost, prev.cost AS prior_year_cost,
+       (coalesce(cur.cost, 0) - prev.cost) / nullif(prev.cost, 0) AS cost_yoy_pct
+FROM periods LEFT JOIN m cur ON cur.p = periods.p
+LEFT JOIN m prev ON prev.p = periods.p - 12
+WHERE cur.cost IS NOT NULL OR prev.cost IS NOT NULL
+"""
+
+TOP_CONDITIONS = f"""
+SELECT * FROM ({COST_BY_CONDITION}) ORDER BY total_cost DESC NULLS LAST, condition_desc LIMIT 10
+"""
+
+TOP_PAYER = f"SELECT * FROM ({COST_BY_PAYER}) LIMIT 1"
+
+TOP_READMISSION_PROVIDERS = f"SELECT * FROM ({PROVIDER_READMISSION_RANKING}) LIMIT 10"
+
+RECENT_UTILIZATION = f"""
+SELECT * FROM ({UTILIZATION_MONTHLY})
+ORDER BY month DESC NULLS LAST, encounter_class ASC NULLS FIRST LIMIT 24
+"""
+
+_PATIENT_COLS = """Id AS patient_id,
+       try_cast(BIRTHDATE AS DATE) AS birth_date,
+       try_cast(DEATHDATE AS DATE) AS death_date,
+       sha256(concat_ws(' ', FIRST, LAST)) AS name_hash,
+       upper(GENDER) AS gender, RACE AS race, ETHNICITY AS ethnicity, MARITAL AS marital,
+       {city} AS city, upper(STATE) AS state, COUNTY AS county, ZIP AS zip,
+       try_cast(INCOME AS DOUBLE) AS income,
+       try_cast(HEALTHCARE_EXPENSES AS DOUBLE) AS healthcare_expenses,
+       try_cast(HEALTHCARE_COVERAGE AS DOUBLE) AS healthcare_coverage""".format(city=_TITLE_CITY)
+
+SCD2_INITIAL = f"""
+SELECT *, sha256(concat_ws('||', city, state, zip)) AS row_hash,
+       TIMESTAMP '2025-06-30 00:00:00' AS effective_from,
+       CAST(NULL AS TIMESTAMP) AS effective_to, TRUE AS is_current
+FROM ({CLEAN_PATIENTS})
+"""
+
+# Every batch's newest patient rows; a version opens where the tracked address differs from the
+# patient's previous batch appearance (or at the first one) and lasts until the next opening.
+PATIENT_HISTORY_ALL_BATCHES = f"""
+WITH pb AS (SELECT {_PATIENT_COLS}, ingest_date
+            FROM {_newest("patients", PATIENT_SRC, "Id, ingest_date", "Id IS NOT NULL")}),
+seq AS (SELECT *, lag(city) OVER w AS pc, lag(state) OVER w AS ps, lag(zip) OVER w AS pz,
+               row_number() OVER w AS n
+        FROM pb WINDOW w AS (PARTITION BY patient_id ORDER BY ingest_date)),
+opens AS (SELECT * FROM seq
+          WHERE n = 1 OR city IS DISTINCT FROM pc OR state IS DISTINCT FROM ps
+             OR zip IS DISTINCT FROM pz)
+SELECT patient_id, birth_date, death_date, name_hash, gender, race, ethnicity, marital, city,
+       state, county, zip, income, healthcare_expenses, healthcare_coverage,
+       sha256(concat_ws('||', city, state, zip)) AS row_hash,
+       CAST(ingest_date AS TIMESTAMP) AS effective_from,
+       CAST(lead(ingest_date) OVER (PARTITION BY patient_id ORDER BY ingest_date) AS TIMESTAMP)
+           AS effective_to,
+       lead(ingest_date) OVER (PARTITION BY patient_id ORDER BY ingest_date) IS NULL AS is_current
+FROM opens
+"""
+
+CURRENT_PATIENTS = f"""
+SELECT * EXCLUDE (effective_to, is_current) FROM ({PATIENT_HISTORY_ALL_BATCHES}) WHERE is_current
+"""
+
+DIM_PATIENT = f"""
+WITH cur AS ({CURRENT_PATIENTS}),
+aged AS (SELECT *, date_sub('year', birth_date, coalesce(death_date, DATE '2025-06-30')) AS age
+         FROM cur)
+SELECT patient_id, gender, race, ethnicity, city, state, CAST(age AS BIGINT) AS age,
+       CASE WHEN age < 18 THEN '0-17' WHEN age < 40 THEN '18-39' WHEN age < 65 THEN '40-64'
+            ELSE '65+' END AS age_group,
+       income, death_date IS NOT NULL AS is_deceased
+FROM aged
+"""
+
+LOS_BY_AGE_GROUP = f"""
+WITH {_FACT}, dp AS ({DIM_PATIENT})
+SELECT dp.age_group, count(*) AS stays, avg(fact.length_of_stay_days) AS avg_los_days
+FROM fact JOIN dp ON dp.patient_id = fact.patient_id
+WHERE fact.encounter_class = 'inpatient'
+GROUP BY dp.age_group
+"""
+
+ENCOUNTERS_STAR = f"""
+WITH {_FACT}, dp AS ({DIM_PATIENT}), prov AS ({CLEAN_PROVIDERS}), pay AS ({CLEAN_PAYERS})
+SELECT fact.encounter_id, fact.encounter_class, fact.total_claim_cost, fact.readmitted_30d,
+       dp.age_group, dp.gender, prov.provider_name, prov.specialty, pay.payer_name,
+       CASE WHEN d BETWEEN DATE '2010-01-01' AND DATE '2030-12-31' THEN CAST(year(d) AS INTEGER) END AS year,
+       CASE WHEN d BETWEEN DATE '2010-01-01' AND DATE '2030-12-31' THEN CAST(quarter(d) AS INTEGER) END AS quarter,
+       CASE WHEN d BETWEEN DATE '2010-01-01' AND DATE '2030-12-31' THEN CAST(month(d) AS INTEGER) END AS month
+FROM (SELECT *, CAST(start_ts AS DATE) AS d FROM fact) fact
+LEFT JOIN dp ON dp.patient_id = fact.patient_id
+LEFT JOIN prov ON prov.provider_id = fact.provider_id
+LEFT JOIN pay ON pay.payer_id = fact.payer_id
+"""
+
+
+def _measures(cell: str) -> str:
+    """The twelve measures over one group; ``cell`` selects the rows the caller filtered to."""
+    inp = "encounter_class = 'inpatient'"
+    er = "encounter_class = 'emergency'"
+    return f"""nullif(count(*) FILTER (WHERE {cell}), 0) AS total_encounters,
+       nullif(count(DISTINCT patient_id) FILTER (WHERE {cell}), 0) AS unique_patients,
+       count(*) FILTER (WHERE {cell}) * 1.0
+           / nullif(count(DISTINCT patient_id) FILTER (WHERE {cell}), 0) AS visits_per_patient,
+       sum(total_claim_cost) FILTER (WHERE {cell}) AS total_claim_cost,
+       sum(total_claim_cost) FILTER (WHERE {cell})
+           / nullif(count(*) FILTER (WHERE {cell}), 0) AS avg_cost_per_encounter,
+       sum(payer_coverage) FILTER (WHERE {cell})
+           / nullif(sum(total_claim_cost) FILTER (WHERE {cell}), 0) AS payer_coverage_pct,
+       nullif(count(*) FILTER (WHERE {inp}), 0) AS inpatient_discharges,
+       CAST(sum(readmitted_30d) FILTER (WHERE {cell}) AS BIGINT) AS readmissions_30d,
+       sum(readmitted_30d) FILTER (WHERE {cell}) * 1.0
+           / nullif(count(*) FILTER (WHERE {inp}), 0) AS readmission_rate_30d,
+       avg(length_of_stay_days) FILTER (WHERE {inp}) AS avg_los_days,
+       nullif(count(*) FILTER (WHERE {er}), 0) AS er_encounters,
+       nullif(count(*) FILTER (WHERE {er}), 0) * 1.0
+           / nullif(count(*) FILTER (WHERE {cell}), 0) AS er_share_pct"""
+
+
+MEASURES_BY_PAYER_YEAR = f"""
+WITH {_FACT}, pay AS ({CLEAN_PAYERS}),
+s AS (SELECT fact.*, pay.payer_name,
+             CASE WHEN CAST(start_ts AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2030-12-31'
+                  THEN CAST(year(start_ts) AS INTEGER) END AS year
+      FROM fact LEFT JOIN pay ON pay.payer_id = fact.payer_id)
+SELECT payer_name, year, {_measures("TRUE")}
+FROM s GROUP BY payer_name, year
+"""
+
+MEASURES_BY_AGE_GROUP_EMERGENCY = f"""
+WITH {_FACT}, dp AS ({DIM_PATIENT}),
+s AS (SELECT fact.*, dp.age_group FROM fact LEFT JOIN dp ON dp.patient_id = fact.patient_id),
+m AS (SELECT age_group, {_measures("encounter_class = 'emergency'")} FROM s GROUP BY age_group)
+SELECT * FROM m
+WHERE COALESCE(total_encounters, unique_patients, inpatient_discharges, readmissions_30d,
+               er_encounters) IS NOT NULL
+   OR COALESCE(visits_per_patient, total_claim_cost, avg_cost_per_encounter, payer_coverage_pct,
+               readmission_rate_30d, avg_los_days, er_share_pct) IS NOT NULL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_patients": CLEAN_PATIENTS,
@@ -300,4 +494,22 @@ REFERENCE_SQL = {
     "measures_by_class": MEASURES_BY_CLASS,
     "cost_yoy_by_year": COST_YOY_BY_YEAR,
     "latest_summary": LATEST_SUMMARY,
+    "encounter_rejects": ENCOUNTER_REJECTS,
+    "procedure_cost_by_encounter": PROCEDURE_COST_BY_ENCOUNTER,
+    "procedure_cost_by_code": PROCEDURE_COST_BY_CODE,
+    "cost_by_provider_specialty": COST_BY_PROVIDER_SPECIALTY,
+    "out_of_pocket_by_payer_year": OUT_OF_POCKET_BY_PAYER_YEAR,
+    "cost_yoy_by_month": COST_YOY_BY_MONTH,
+    "top_conditions": TOP_CONDITIONS,
+    "top_payer": TOP_PAYER,
+    "top_readmission_providers": TOP_READMISSION_PROVIDERS,
+    "recent_utilization": RECENT_UTILIZATION,
+    "scd2_initial": SCD2_INITIAL,
+    "patient_history_all_batches": PATIENT_HISTORY_ALL_BATCHES,
+    "current_patients": CURRENT_PATIENTS,
+    "dim_patient": DIM_PATIENT,
+    "los_by_age_group": LOS_BY_AGE_GROUP,
+    "encounters_star": ENCOUNTERS_STAR,
+    "measures_by_payer_year": MEASURES_BY_PAYER_YEAR,
+    "measures_by_age_group_emergency": MEASURES_BY_AGE_GROUP_EMERGENCY,
 }
