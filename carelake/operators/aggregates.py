@@ -216,6 +216,47 @@ def approx_patients_by_month_class(fact: DataFrame, rsd: float = 0.01, exact_bel
                          F.least(value, F.col("encounters").cast("double")).alias("patients_estimate"))
 
 
-def running_share(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Share of each row's ``value`` in the total of a small, already aggregated frame."""
-    return df.withColumn(out, F.col(value) / F.sum(value).over(Window.partitionBy()))
+def readmission_by_age_group(fact: DataFrame, patients: DataFrame) -> DataFrame:
+    """Inpatient discharges, readmissions and pooled rate (4 places) per patient age band and
+    discharge year; stays without a patient match fall in the NULL band, open stays in the NULL
+    year."""
+    inp = fact.filter(F.col("encounter_class") == F.lit(INPATIENT)).select(
+        "patient_id", "stop_ts", "readmitted_30d")
+    joined = inp.join(patients.select("patient_id", "age_group"), "patient_id", "left")
+    return (joined.groupBy("age_group", F.year("stop_ts").alias("discharge_year"))
+            .agg(F.count(F.lit(1)).alias("inpatient_discharges"),
+                 F.sum("readmitted_30d").cast("bigint").alias("readmissions"))
+            .withColumn("readmission_rate",
+                        ratio_half_up("readmissions", "inpatient_discharges", 4)))
+
+
+def provider_los_outliers(fact: DataFrame, providers: DataFrame, min_stays: int = 20,
+                          threshold: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Providers whose mean inpatient stay lies far above their specialty's.
+
+    Each provider with at least ``min_stays`` inpatient stays of known length gets its mean stay;
+    within its specialty (NULL for unknown providers or specialties) the median of those means
+    and their median absolute deviation give a robust z-score, ``(mean - median) / (1.4826 *
+    MAD)``. The provider means are aggregated map-side first; the medians are then windows over
+    that one-row-per-provider table, whose specialty groups are bounded by the provider count.
+    ``is_outlier`` marks z above ``threshold``; z is NULL when the deviation is 0.
+    """
+    stays = fact.filter((F.col("encounter_class") == F.lit(INPATIENT))
+                        & F.col("length_of_stay_days").isNotNull())
+    per = (stays.groupBy("provider_id")
+           .agg(F.count(F.lit(1)).alias("stays"),
+                F.avg("length_of_stay_days").alias("avg_los_days"))
+           .filter(F.col("stays") >= min_stays))
+    per = per.join(bounded_broadcast(providers.select("provider_id", "provider_name", "specialty")),
+                   "provider_id", "left")
+    # One row per provider: the specialty medians are windows over this small table.
+    w = Window.partitionBy("specialty")
+    per = per.withColumn("specialty_median_los",
+                         F.percentile_approx("avg_los_days", 0.5, accuracy).over(w))
+    per = per.withColumn("_mad", F.percentile_approx(
+        F.abs(F.col("avg_los_days") - F.col("specialty_median_los")), 0.5, accuracy).over(w))
+    z = F.try_divide(F.col("avg_los_days") - F.col("specialty_median_los"),
+                     F.nullif(F.col("_mad") * F.lit(1.4826), F.lit(0.0)))
+    return per.select("provider_id", "provider_name", "specialty", "stays", "avg_los_days",
+                      "specialty_median_los", z.alias("robust_z"),
+                      F.coalesce(z > threshold, F.lit(False)).alias("is_outlier"))

@@ -469,6 +469,16 @@ WHERE COALESCE(total_encounters, unique_patients, inpatient_discharges, readmiss
                readmission_rate_30d, avg_los_days, er_share_pct) IS NOT NULL
 """
 
+READMISSION_BY_AGE_GROUP = f"""
+WITH {_FACT}, dp AS ({DIM_PATIENT})
+SELECT dp.age_group, CAST(year(fact.stop_ts) AS INTEGER) AS discharge_year,
+       count(*) AS inpatient_discharges, CAST(sum(fact.readmitted_30d) AS BIGINT) AS readmissions,
+       {_rate("sum(fact.readmitted_30d)", "count(*)")} AS readmission_rate
+FROM fact LEFT JOIN dp ON dp.patient_id = fact.patient_id
+WHERE fact.encounter_class = 'inpatient'
+GROUP BY ALL
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_patients": CLEAN_PATIENTS,
@@ -512,4 +522,5 @@ REFERENCE_SQL = {
     "encounters_star": ENCOUNTERS_STAR,
     "measures_by_payer_year": MEASURES_BY_PAYER_YEAR,
     "measures_by_age_group_emergency": MEASURES_BY_AGE_GROUP_EMERGENCY,
+    "readmission_by_age_group": READMISSION_BY_AGE_GROUP,
 }

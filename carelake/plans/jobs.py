@@ -288,6 +288,18 @@ def approx_patients_by_month_class(spark, source_dir):
     return agg.approx_patients_by_month_class(_fact_unflagged(spark, source_dir))
 
 
+def readmission_by_age_group(spark, source_dir):
+    """Pooled 30-day readmission rate per patient age band and discharge year."""
+    return agg.readmission_by_age_group(fact_encounters(spark, source_dir),
+                                        dim_patient(spark, source_dir))
+
+
+def provider_los_outliers(spark, source_dir):
+    """Providers whose mean inpatient stay is far above their specialty's (robust z-score)."""
+    return agg.provider_los_outliers(_fact_unflagged(spark, source_dir),
+                                     clean_providers(spark, source_dir))
+
+
 # ---------------------------------------------------------------- measures
 def measures_overall(spark, source_dir):
     """The twelve dashboard measures over the whole fact."""

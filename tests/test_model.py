@@ -235,3 +235,27 @@ def test_neighbor_and_fill_across_sparse_buckets(spark):
         assert prv[r[2]] == (ordered[i - 1][2] if i > 0 else None)
         last = r[3] if r[3] is not None else last
         assert fil[r[2]] == last
+
+
+def test_provider_los_outliers_robust_z(spark):
+    import statistics
+
+    rows = []
+    means = {"A": 2.0, "B": 2.2, "C": 1.8, "D": 9.0, "E": 2.1}
+    for prov, m in means.items():
+        for k in range(20):
+            start = dt.datetime(2020, 1, 1) + dt.timedelta(days=3 * k)
+            stop = start + dt.timedelta(days=m)
+            rows.append(encounter(f"{prov}{k}", f"p{prov}{k}", start.strftime("%Y-%m-%dT%H:%M:%SZ"),
+                                  stop.strftime("%Y-%m-%dT%H:%M:%SZ"), provider=prov))
+    rows.append(encounter("few1", "q", "2020-01-01T00:00:00Z", "2020-01-30T00:00:00Z", provider="F"))
+    providers = spark.createDataFrame([(p, f"Dr {p}", "cardio") for p in "ABCDEF"],
+                                      "provider_id string, provider_name string, specialty string")
+    got = {r.provider_id: r for r in agg.provider_los_outliers(_fact(spark, rows), providers).collect()}
+    assert set(got) == set(means)
+    med = statistics.median(means.values())
+    mad = statistics.median(abs(v - med) for v in means.values())
+    for p, m in means.items():
+        assert got[p].specialty_median_los == pytest.approx(med)
+        assert got[p].robust_z == pytest.approx((m - med) / (1.4826 * mad))
+    assert [p for p, r in got.items() if r.is_outlier] == ["D"]
