@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from carelake.functions.parse import (name_hash, parse_date, parse_double, parse_instant,
                                       title_words)
-from carelake.operators.dedupe import ORDER_FIRST, latest_per_key, newest_first
+from carelake.operators.dedupe import ORDER_FIRST, latest_per_key
 
 # Direct identifiers that never leave the raw layer.
 DIRECT_IDENTIFIERS = ["SSN", "DRIVERS", "PASSPORT", "FIRST", "LAST", "PREFIX", "ADDRESS"]
 
-PATIENT_COLUMNS = ["patient_id", "birth_date", "death_date", "name_hash", "gender", "race",
-                   "ethnicity", "marital", "city", "state", "county", "zip", "income",
-                   "healthcare_expenses", "healthcare_coverage"]
 ENCOUNTER_COLUMNS = ["encounter_id", "patient_id", "provider_id", "payer_id", "organization_id",
                      "start_ts", "stop_ts", "encounter_class", "encounter_code", "encounter_desc",
                      "base_cost", "total_claim_cost", "payer_coverage", "reason_code",
@@ -216,7 +213,3 @@ def quality_by_batch(raw: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["DIRECT_IDENTIFIERS", "PATIENT_COLUMNS", "ENCOUNTER_COLUMNS", "clean_patients",
-           "clean_encounters", "encounter_rejects", "clean_conditions", "clean_providers",
-           "clean_payers", "clean_procedures", "procedures_latest_batch", "quality_summary",
-           "quality_by_batch", "newest_first"]

@@ -21,7 +21,6 @@ from carelake.functions.parse import tracked_hash
 from carelake.operators.sequence import fill_forward, month_bucket
 
 TRACKED = ["city", "state", "zip"]
-HISTORY_EXTRA = ["row_hash", "effective_from", "effective_to", "is_current"]
 
 
 def _at(at: dt.datetime | dt.date | str | Column) -> Column:

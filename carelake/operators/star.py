@@ -15,12 +15,6 @@ CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END = dt.date(2030, 12, 31)
 AS_OF = dt.date(2025, 6, 30)
 
-FACT_COLUMNS = ["encounter_id", "patient_id", "provider_id", "payer_id", "organization_id",
-                "encounter_class", "start_ts", "stop_ts", "start_date_key", "length_of_stay_days",
-                "base_cost", "total_claim_cost", "payer_coverage", "patient_out_of_pocket",
-                "reason_desc", "readmitted_30d"]
-
-
 def calendar_days(start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> int:
     return (end - start).days + 1
 

@@ -181,7 +181,8 @@ def readmission_by_provider_month(spark, source_dir):
 
 
 def raw_provider_readmission(spark, source_dir):
-    """Raw encounter rows straight to each provider's monthly readmission rate."""
+    """Raw encounter rows straight to each provider's monthly readmission rate, as one plan:
+    dedupe, typing, completeness filter, readmission sequence and aggregate."""
     raw = _raw(spark, source_dir, "encounters")
     return agg.readmission_by_provider_month(star.fact_encounters(cl.clean_encounters(raw)))
 
@@ -189,7 +190,7 @@ def raw_provider_readmission(spark, source_dir):
 def cost_by_condition(spark, source_dir):
     """Patients, encounters and claim cost per condition description."""
     return agg.cost_by_condition(clean_conditions(spark, source_dir),
-                                 fact_encounters(spark, source_dir))
+                                 _fact_unflagged(spark, source_dir))
 
 
 def utilization_monthly(spark, source_dir):
@@ -284,8 +285,13 @@ def claim_quantiles_by_payer(spark, source_dir):
 
 
 def approx_patients_by_month_class(spark, source_dir):
-    """Estimated distinct patients per start month and class."""
-    return agg.approx_patients_by_month_class(_fact_unflagged(spark, source_dir))
+    """Estimated distinct patients per start month and class.
+
+    The estimate and the exact pass for small groups both scan the same three columns, so only
+    those are checkpointed, not the deduplicated encounters behind them.
+    """
+    keyed = _fact_unflagged(spark, source_dir).select("start_ts", "encounter_class", "patient_id")
+    return agg.approx_patients_by_month_class(materialize(keyed))
 
 
 def readmission_by_age_group(spark, source_dir):
@@ -464,7 +470,7 @@ def kpi_digest(spark, source_dir):
     """Recent utilization, costliest conditions and overall readmission rate as one JSON payload."""
     from carelake.operators import insights
 
-    fact = fact_encounters(spark, source_dir)
+    fact = materialize(fact_encounters(spark, source_dir))
     monthly = agg.recent_utilization(agg.utilization_monthly(fact))
     top = agg.top_conditions(agg.cost_by_condition(clean_conditions(spark, source_dir), fact))
     overall = agg.overall_readmission_rate(agg.readmission_by_provider_month(fact))

@@ -27,7 +27,7 @@ from carelake.operators import aggregates as agg
 from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import star
-from carelake.sources.lake import Lake
+from carelake.sources.lake import Lake, register_views
 from carelake.sources.tables import SOURCE_TABLES
 
 SILVER_TABLES = ["patients", "encounters", "conditions", "providers", "payers", "procedures",
@@ -35,7 +35,6 @@ SILVER_TABLES = ["patients", "encounters", "conditions", "providers", "payers",
 GOLD_TABLES = ["dim_date", "dim_patient", "dim_provider", "dim_payer", "fact_encounters",
                "agg_readmission_30d", "agg_cost_by_condition", "agg_utilization_monthly"]
 DEFAULT_AT = dt.datetime(2025, 6, 30)
-STAGES = ("bronze", "history", "silver", "gold")
 
 
 class RefreshHalted(RuntimeError):
@@ -107,7 +106,7 @@ def register_gold(lake: Lake, database: str = "gold") -> None:
         path = lake.current_path("gold", t)
         if path is None:
             continue
-        lake.read_table("gold", t).createOrReplaceTempView(t)
+        register_views({t: lake.read_table("gold", t)})
         spark.sql(f"DROP TABLE IF EXISTS {database}.{t}")
         spark.sql(f"CREATE TABLE {database}.{t} USING parquet LOCATION '{path}'")
 
@@ -142,13 +141,14 @@ def refresh(spark: SparkSession, landed: dict[str, DataFrame], lake_root: str,
         raise ValueError("no landed batches")
     last = all_dates[-1]
 
-    pending = [d for d in all_dates if not lake.is_done(f"bronze-{d}")]
+    loaded = lake.done_items("bronze-")
+    pending = [d for d in all_dates if str(d) not in loaded]
     if pending:
         for t in SOURCE_TABLES:
             rows = landed[t].filter(F.col("ingest_date").isin(pending))
             lake.append_bronze(rows, t)
-        for d in pending:
-            lake.mark_done(f"bronze-{d}")
+        # One journal entry per load, listing the batch dates it covered.
+        lake.mark_done(f"bronze-{pending[0]}-{pending[-1]}", [str(d) for d in pending])
     _halt("bronze", halt_after)
 
     through = lake.current_tag("silver", "patients")

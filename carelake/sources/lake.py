@@ -13,9 +13,6 @@ HDFS and object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-LAYERS = ("bronze", "silver", "gold")
-
-
 def cluster_by_date(df: DataFrame, date_col: str = "ingest_date") -> DataFrame:
     """Rebalance rows by batch date before a date-partitioned write.
 
@@ -55,12 +52,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    if not exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 class Lake:
     """Paths and table versions of one lake root."""
 
@@ -136,12 +127,23 @@ class Lake:
         return exists(self.spark, self.path("bronze", table))
 
     # -- run journal --------------------------------------------------------------------------
-    def mark_done(self, step: str) -> None:
-        write_text(self.spark, f"{self.root}/_journal/{step}.done", step)
+    def mark_done(self, step: str, items: list[str] | None = None) -> None:
+        """Record a finished step; ``items`` lists what it covered (for example batch dates)."""
+        write_text(self.spark, f"{self.root}/_journal/{step}.done", "\n".join(items or [step]))
 
     def is_done(self, step: str) -> bool:
         return exists(self.spark, f"{self.root}/_journal/{step}.done")
 
+    def done_items(self, prefix: str) -> set[str]:
+        """Every item recorded by finished steps whose name starts with ``prefix``."""
+        journal = f"{self.root}/_journal"
+        names = [n for n in list_names(self.spark, journal)
+                 if n.startswith(prefix) and n.endswith(".done")]
+        if not names:
+            return set()
+        paths = [f"{journal}/{n}" for n in names]
+        return {r.value for r in self.spark.read.text(paths).collect() if r.value}
+
 
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose tables to SQL under their names."""

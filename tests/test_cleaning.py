@@ -31,7 +31,8 @@ def test_patient_typing_hash_and_case(spark):
     assert p1.city == "O'fallon Winston-salem "
     assert p2.city == "École Town"
     assert p1.zip == "2134" and p1.income is None and p2.income == 52000.0
-    assert "SSN" not in cl.clean_patients(raw).columns
+    out_cols = {c.upper() for c in cl.clean_patients(raw).columns}
+    assert not out_cols & set(cl.DIRECT_IDENTIFIERS)
 
 
 def test_newest_version_wins_and_ties_break_on_columns(spark):

@@ -102,8 +102,7 @@ def test_landing_round_trip(spark, sf0001):
     assert counts == _landed_counts(sf0001)
     back = jobs.read_landing_batch(spark, sf0001).drop("ingest_date", "_source_file")
     given = jobs._raw(spark, sf0001, "encounters").drop("ingest_date", "_ingest_ts", "_source_file")
-    blank = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in given.columns]
-    _same(back.select(*blank), given.select(*blank))
+    _same(back, given)
 
 
 def test_landing_refuses_bad_header_and_missing_date(spark, sf0001):
