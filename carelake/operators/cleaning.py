@@ -18,6 +18,19 @@ ENCOUNTER_COLUMNS = ["encounter_id", "patient_id", "provider_id", "payer_id", "o
                      "reason_desc", "dq_negative_cost", "dq_stop_before_start"]
 
 
+def pseudonymize(df: DataFrame, hash_cols: list[str], drop_cols: list[str],
+                 out: str = "name_hash", salt: str | None = None) -> DataFrame:
+    """Replace identifying columns: add ``out``, the SHA-256 of ``hash_cols`` joined by a space
+    (NULL parts skipped, optionally salted), and drop ``drop_cols`` and the hashed columns.
+
+    The hash is stable, so records still link across batches; this is pseudonymization, not
+    anonymization.
+    """
+    hashed = df.withColumn(out, name_hash(*hash_cols, salt=salt) if len(hash_cols) == 2
+                           else F.sha2(F.concat_ws(" ", *hash_cols), 256))
+    return hashed.drop(*{*drop_cols, *hash_cols})
+
+
 def clean_patients(raw: DataFrame, salt: str | None = None, per_batch: bool = False) -> DataFrame:
     """Newest version of each patient, typed and pseudonymized.
 
@@ -28,12 +41,13 @@ def clean_patients(raw: DataFrame, salt: str | None = None, per_batch: bool = Fa
     """
     keys = ["Id", "ingest_date"] if per_batch else ["Id"]
     latest = latest_per_key(raw.filter(F.col("Id").isNotNull()), keys)
+    latest = pseudonymize(latest, ["FIRST", "LAST"], DIRECT_IDENTIFIERS, salt=salt)
     extra = ["ingest_date"] if per_batch else []
     return latest.select(
         F.col("Id").alias("patient_id"),
         parse_date("BIRTHDATE").alias("birth_date"),
         parse_date("DEATHDATE").alias("death_date"),
-        name_hash("FIRST", "LAST", salt).alias("name_hash"),
+        "name_hash",
         F.upper("GENDER").alias("gender"),
         F.col("RACE").alias("race"),
         F.col("ETHNICITY").alias("ethnicity"),

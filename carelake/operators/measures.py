@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions.parse import nonzero, safe_ratio
 from carelake.operators.aggregates import EMERGENCY
 from carelake.operators.readmission import INPATIENT
-from carelake.operators.star import CALENDAR_END, CALENDAR_START
+from carelake.operators.star import CALENDAR_END, CALENDAR_START, calendar_days, dim_date
 
 MEASURES = ["total_encounters", "unique_patients", "visits_per_patient", "total_claim_cost",
             "avg_cost_per_encounter", "payer_coverage_pct", "inpatient_discharges",
@@ -28,13 +28,18 @@ MEASURES = ["total_encounters", "unique_patients", "visits_per_patient", "total_
 CLASS = "encounter_class"
 
 
-def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str] | None = None
-             ) -> DataFrame:
-    """The twelve dashboard measures per ``by`` group under an optional class filter.
+def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str] | None = None,
+             names: Sequence[str] | None = None) -> DataFrame:
+    """The dashboard measures (all twelve, or ``names``) per ``by`` group under an optional class
+    filter.
 
     Returns one row per group in which at least one measure is non-NULL. Counts of nothing are
     NULL (a blank), sums of nothing are NULL, and any division by NULL or zero gives NULL.
     """
+    wanted = list(names) if names else MEASURES
+    unknown = set(wanted) - set(MEASURES)
+    if unknown:
+        raise ValueError(f"unknown measures: {sorted(unknown)}")
     by = list(by)
     cls = F.col(CLASS)
     in_cell = cls.isin(list(class_filter)) if class_filter else F.lit(True)
@@ -86,45 +91,74 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
         safe_ratio("er_encounters", "total_encounters").alias("er_share_pct"),
     )
     any_value = F.lit(False)
-    for m in MEASURES:
+    for m in wanted:
         any_value = any_value | F.col(m).isNotNull()
-    return out.filter(any_value)
+    return out.filter(any_value).select(*by, *wanted)
+
+
+# Calendar periods as consecutive integers: (period index, periods per year, output columns).
+_GRAINS = {
+    "year": (lambda y, q, m: y, 1, ["year"]),
+    "quarter": (lambda y, q, m: y * 4 + q - 1, 4, ["year", "quarter"]),
+    "month": (lambda y, q, m: y * 12 + m - 1, 12, ["year", "month"]),
+}
+
+
+def _change(cur: str, prior: str) -> F.Column:
+    return F.try_divide(F.coalesce(F.col(cur), F.lit(0.0)) - F.col(prior),
+                        F.nullif(F.col(prior), F.lit(0.0)))
 
 
 def cost_yoy(fact: DataFrame, grain: str = "year", start: dt.date = CALENDAR_START,
              end: dt.date = CALENDAR_END) -> DataFrame:
     """Total claim per calendar period against the same period a year earlier.
 
-    Costs are aggregated per period first; the prior period is found by an equi-join on the
-    shifted period key, so a missing year still yields its row (current NULL, change -1) and a
-    first year has no prior (change NULL). Only facts starting inside the calendar count.
+    Costs are aggregated per period first (one row per period, bounded by the calendar); the
+    prior period is found by an equi-join on the shifted period key, so a period without cost
+    still yields its row when the year before had cost (change -1), and one without a prior has
+    change NULL. Only facts starting inside the calendar count. At day grain the prior day is the
+    same date a year earlier, 29 February looking back to 28 February.
     """
-    if grain not in ("year", "month"):
-        raise ValueError("grain must be 'year' or 'month'")
     day = F.to_date("start_ts")
     inside = fact.filter(day.between(F.lit(start), F.lit(end)))
-    keys = ["year"] if grain == "year" else ["year", "month"]
-    cols = [F.year(day).alias("year")] + ([F.month(day).alias("month")] if grain == "month" else [])
-    cur = inside.groupBy(*cols).agg(F.sum("total_claim_cost").alias("total_claim_cost"))
-    idx = (F.col("year") * 12 + F.col("month") - 1) if grain == "month" else F.col("year")
-    step = 12 if grain == "month" else 1
-    cur = cur.withColumn("_p", idx.cast("int"))
-    prior = cur.select((F.col("_p") + step).alias("_p"),
+    if grain == "day":
+        return _cost_yoy_daily(inside, start, end)
+    if grain not in _GRAINS:
+        raise ValueError("grain must be 'year', 'quarter', 'month' or 'day'")
+    index, per_year, keys = _GRAINS[grain]
+    cur = (inside.groupBy(index(F.year(day), F.quarter(day), F.month(day)).cast("int").alias("_p"))
+           .agg(F.sum("total_claim_cost").alias("total_claim_cost")))
+    prior = cur.select((F.col("_p") + per_year).alias("_p"),
                        F.col("total_claim_cost").alias("prior_year_cost"))
     both = cur.join(prior, "_p", "full_outer")
-    first_p = (start.year * 12 + start.month - 1) if grain == "month" else start.year
-    last_p = (end.year * 12 + end.month - 1) if grain == "month" else end.year
-    both = both.filter(F.col("_p").between(first_p, last_p))
-    if grain == "month":
-        out_keys = [(F.floor(F.col("_p") / 12)).cast("int").alias("year"),
-                    (F.col("_p") % 12 + 1).cast("int").alias("month")]
-    else:
-        out_keys = [F.col("_p").cast("int").alias("year")]
-    change = F.try_divide(F.coalesce(F.col("total_claim_cost"), F.lit(0.0)) - F.col("prior_year_cost"),
-                          F.nullif(F.col("prior_year_cost"), F.lit(0.0)))
-    res = both.select(*out_keys, "total_claim_cost", "prior_year_cost", change.alias("cost_yoy_pct"))
-    return res.filter(F.col("total_claim_cost").isNotNull() | F.col("prior_year_cost").isNotNull()
-                      ).select(*keys, "total_claim_cost", "prior_year_cost", "cost_yoy_pct")
+    q0, q1 = (start.month - 1) // 3 + 1, (end.month - 1) // 3 + 1
+    both = both.filter(F.col("_p").between(index(start.year, q0, start.month),
+                                           index(end.year, q1, end.month)))
+    p = F.col("_p")
+    parts = {"year": F.floor(p / per_year).cast("int"),
+             "quarter": (p % 4 + 1).cast("int"), "month": (p % 12 + 1).cast("int")}
+    res = both.select(*[parts[k].alias(k) for k in keys], "total_claim_cost", "prior_year_cost",
+                      _change("total_claim_cost", "prior_year_cost").alias("cost_yoy_pct"))
+    return res.filter(F.col("total_claim_cost").isNotNull() | F.col("prior_year_cost").isNotNull())
+
+
+def _cost_yoy_daily(inside: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Day grain: every calendar day joined to its own and its year-earlier cost. Both sides have
+    at most one row per calendar day, so they are broadcast when the calendar is small."""
+    daily = inside.groupBy(F.to_date("start_ts").alias("date")).agg(
+        F.sum("total_claim_cost").alias("total_claim_cost"))
+    small = calendar_days(start, end) <= 200_000
+    cal = dim_date(inside.sparkSession, start, end).select("date")
+    cal = F.broadcast(cal) if small else cal
+    cur = F.broadcast(daily) if small else daily
+    prior = cur.select(F.col("date").alias("_prior_date"),
+                       F.col("total_claim_cost").alias("prior_year_cost"))
+    both = (cal.join(cur, "date", "left")
+            .withColumn("_prior_date", F.add_months("date", -12))
+            .join(prior, "_prior_date", "left"))
+    res = both.select("date", "total_claim_cost", "prior_year_cost",
+                      _change("total_claim_cost", "prior_year_cost").alias("cost_yoy_pct"))
+    return res.filter(F.col("total_claim_cost").isNotNull() | F.col("prior_year_cost").isNotNull())
 
 
 def latest_summary(log: DataFrame) -> DataFrame:

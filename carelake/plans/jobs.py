@@ -495,8 +495,7 @@ def exec_summary_job(spark, source_dir, complete=None, model: str = "kpi-writer"
     rows = insights.executive_summary(kpi_digest(spark, source_dir),
                                       complete or insights.kpi_writer, model)
     # Written once, then read back: a retried task must not produce a second, different text.
-    rows.write.mode("append").parquet(lake.path("gold", "exec_summary"))
-    return spark.read.parquet(lake.path("gold", "exec_summary"))
+    return spark.read.parquet(lake.append_table(rows, "gold", "exec_summary"))
 
 
 def _gold_lake(spark, source_dir) -> Lake:

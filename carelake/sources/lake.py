@@ -112,6 +112,12 @@ class Lake:
     def has_table(self, layer: str, name: str) -> bool:
         return self.current_path(layer, name) is not None
 
+    def append_table(self, df: DataFrame, layer: str, name: str) -> str:
+        """Append rows to an append-only table (the summary log); returns its path."""
+        path = self.path(layer, name)
+        df.write.mode("append").parquet(path)
+        return path
+
     # -- bronze -----------------------------------------------------------------------------
     def append_bronze(self, df: DataFrame, table: str) -> None:
         """Load landed rows into bronze, replacing the partitions of the dates present."""

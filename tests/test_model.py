@@ -259,3 +259,22 @@ def test_provider_los_outliers_robust_z(spark):
         assert got[p].specialty_median_los == pytest.approx(med)
         assert got[p].robust_z == pytest.approx((m - med) / (1.4826 * mad))
     assert [p for p, r in got.items() if r.is_outlier] == ["D"]
+
+
+def test_cost_year_on_year_by_quarter_and_day(spark):
+    fact = _fact(spark, [
+        encounter("a", "p", "2019-02-28T10:00:00Z", None, cls="wellness", cost="5"),
+        encounter("b", "p", "2020-02-29T10:00:00Z", None, cls="wellness", cost="10"),
+        encounter("c", "p", "2019-01-10T10:00:00Z", None, cls="wellness", cost="95"),
+        encounter("d", "p", "2020-03-10T10:00:00Z", None, cls="wellness", cost="140"),
+    ])
+    quarters = {(r.year, r.quarter): (r.total_claim_cost, r.prior_year_cost, r.cost_yoy_pct)
+                for r in ms.cost_yoy(fact, "quarter").collect()}
+    assert quarters == {(2019, 1): (100.0, None, None), (2020, 1): (150.0, 100.0, 0.5),
+                        (2021, 1): (None, 150.0, -1.0)}
+    days = {r.date: (r.total_claim_cost, r.prior_year_cost, r.cost_yoy_pct)
+            for r in ms.cost_yoy(fact, "day").collect()}
+    assert days[dt.date(2020, 2, 29)] == (10.0, 5.0, 1.0)
+    assert days[dt.date(2020, 2, 28)] == (None, 5.0, -1.0)
+    assert days[dt.date(2019, 2, 28)] == (5.0, None, None)
+    assert dt.date(2021, 2, 28) not in days and dt.date(2021, 3, 10) in days
