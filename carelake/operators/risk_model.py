@@ -71,6 +71,30 @@ def score_stays(model: PipelineModel, features: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("readmission_probability"))
 
 
+def score_metrics(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Quality of the model per split: stays, observed and mean predicted readmission rate
+    (calibration-in-the-large) and the ROC AUC from Spark ML's distributed evaluator.
+
+    Counts and means are one grouped aggregate; the evaluator runs once per split (two splits),
+    so only its two numbers reach the driver.
+    """
+    scored = model.transform(features).withColumn(
+        "_p", vector_to_array("probability")[1])
+    ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
+    aucs = []
+    for split in ("train", "holdout"):
+        part = scored.filter(F.col("split") == split)
+        labels = part.agg(F.countDistinct("label")).first()[0]
+        aucs.append((split, ev.evaluate(part) if labels == 2 else None))
+    spark = features.sparkSession
+    auc = spark.createDataFrame(aucs, "split string, auc double")
+    sums = scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("stays"), F.sum("label").cast("bigint").alias("readmissions"),
+        F.avg("label").alias("observed_rate"), F.avg("_p").alias("mean_probability"))
+    return sums.join(F.broadcast(auc), "split", "left").select(
+        "split", "stays", "readmissions", "observed_rate", "mean_probability", "auc")
+
+
 def holdout_auc(model: PipelineModel, features: DataFrame) -> float:
     test = model.transform(features.filter(F.col("split") == "holdout"))
     ev = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")

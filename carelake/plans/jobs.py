@@ -545,12 +545,20 @@ def ask_gold_question(spark, source_dir, generate=None, narrate=None):
     return answers.mapInPandas(answer, schema)
 
 
+def readmission_risk_metrics(spark, source_dir):
+    """Training and held-out quality of the readmission risk model: AUC and calibration."""
+    from carelake.operators import risk_model
+
+    feats = materialize(risk_model.stay_features(fact_encounters(spark, source_dir),
+                                                 dim_patient(spark, source_dir)))
+    return risk_model.score_metrics(risk_model.fit_risk_model(feats), feats)
+
+
 def readmission_risk_model(spark, source_dir):
     """Fit a readmission-risk model on training stays and score every inpatient stay."""
     from carelake.operators import risk_model
 
-    feats = risk_model.stay_features(fact_encounters(spark, source_dir),
-                                     dim_patient(spark, source_dir))
-    feats = feats.checkpoint()
+    feats = materialize(risk_model.stay_features(fact_encounters(spark, source_dir),
+                                                 dim_patient(spark, source_dir)))
     model = risk_model.fit_risk_model(feats)
     return risk_model.score_stays(model, feats)

@@ -96,6 +96,23 @@ def test_approximations_stay_in_bounds(spark, sf001):
             assert any(abs(k - target) <= tol for k in ranks)
 
 
+def test_claim_quantiles_rank_bounds(spark, sf001):
+    payers = {r.payer_id: r.payer_name for r in jobs.clean_payers(spark, sf001).collect()}
+    claims = {}
+    for r in jobs.fact_encounters(spark, sf001).filter(F.col("total_claim_cost").isNotNull()) \
+            .select("payer_id", "total_claim_cost").collect():
+        claims.setdefault(payers.get(r.payer_id), []).append(r.total_claim_cost)
+    got = jobs.claim_quantiles_by_payer(spark, sf001).collect()
+    assert {r.payer_name for r in got} == set(claims)
+    for r in got:
+        values = sorted(claims[r.payer_name])
+        n = len(values)
+        assert r.claims == n and r.p50_claim <= r.p95_claim
+        for q, v in ((0.5, r.p50_claim), (0.95, r.p95_claim)):
+            target, tol = math.ceil(q * n), max(1, 0.01 * n)
+            assert any(abs(i + 1 - target) <= tol for i, x in enumerate(values) if x == v)
+
+
 def test_landing_round_trip(spark, sf0001):
     counts = {(r.table_name, r.ingest_date): r.rows for r in
               jobs.land_source_tables(spark, sf0001).collect()}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import risk_model
@@ -48,3 +49,7 @@ def test_held_out_auc_beats_chance(spark):
     assert bad == 0
     splits = {r.split: r["count"] for r in scored.groupBy("split").count().collect()}
     assert 0.1 < splits["holdout"] / 3000 < 0.3
+    metrics = {r.split: r for r in risk_model.score_metrics(model, feats).collect()}
+    assert metrics["holdout"].auc == pytest.approx(risk_model.holdout_auc(model, feats), abs=1e-6)
+    assert metrics["train"].stays + metrics["holdout"].stays == 3000
+    assert abs(metrics["train"].mean_probability - metrics["train"].observed_rate) < 0.05
