@@ -53,22 +53,28 @@ def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True)
     anything reaches silver.
     """
     b = {t: lake.read_bronze(t) for t in SOURCE_TABLES}
+    rows = {}
     if history:
         clean = cl.clean_patients(b["patients"])
         if lake.has_table("silver", "patients"):
             new_hist = hist.scd2_apply(lake.read_table("silver", "patients"), clean, at)
         else:
             new_hist = hist.scd2_initial(clean, at)
-        lake.replace_table(new_hist, "silver", "patients")
-    lake.replace_table(cl.clean_encounters(b["encounters"]), "silver", "encounters")
-    lake.replace_table(cl.clean_conditions(b["conditions"]), "silver", "conditions")
-    lake.replace_table(cl.clean_providers(b["providers"]), "silver", "providers")
-    lake.replace_table(cl.clean_payers(b["payers"]), "silver", "payers")
-    lake.replace_table(cl.clean_procedures(b["procedures"]), "silver", "procedures")
+        rows["patients"] = lake.replace_table(new_hist, "silver", "patients")
+    else:
+        rows["patients"] = _count(lake, "silver", "patients")
+    rows["encounters"] = lake.replace_table(cl.clean_encounters(b["encounters"]), "silver",
+                                            "encounters")
+    rows["conditions"] = lake.replace_table(cl.clean_conditions(b["conditions"]), "silver",
+                                            "conditions")
+    rows["providers"] = lake.replace_table(cl.clean_providers(b["providers"]), "silver", "providers")
+    rows["payers"] = lake.replace_table(cl.clean_payers(b["payers"]), "silver", "payers")
+    rows["procedures"] = lake.replace_table(cl.clean_procedures(b["procedures"]), "silver",
+                                            "procedures")
     # The summary reads the encounters just written rather than recomputing them.
-    lake.replace_table(cl.quality_summary(lake.read_table("silver", "encounters")),
-                       "silver", "_dq_summary")
-    return {t: _count(lake, "silver", t) for t in SILVER_TABLES}
+    rows["_dq_summary"] = lake.replace_table(
+        cl.quality_summary(lake.read_table("silver", "encounters")), "silver", "_dq_summary")
+    return {t: rows[t] for t in SILVER_TABLES}
 
 
 def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = star.CALENDAR_START,
@@ -83,18 +89,25 @@ def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = sta
     spark = lake.spark
     s = silver or {t: lake.read_table("silver", t) for t in
                    ["patients", "encounters", "conditions", "providers", "payers"]}
-    lake.replace_table(star.dim_date(spark, cal_start, cal_end), "gold", "dim_date")
-    lake.replace_table(star.dim_patient(hist.scd2_current(s["patients"]), as_of), "gold",
-                       "dim_patient")
-    lake.replace_table(s["providers"], "gold", "dim_provider")
-    lake.replace_table(s["payers"], "gold", "dim_payer")
-    lake.replace_table(star.fact_encounters(s["encounters"]), "gold", "fact_encounters")
+    rows = {
+        "dim_date": lake.replace_table(star.dim_date(spark, cal_start, cal_end), "gold",
+                                       "dim_date"),
+        "dim_patient": lake.replace_table(star.dim_patient(hist.scd2_current(s["patients"]), as_of),
+                                          "gold", "dim_patient"),
+        "dim_provider": lake.replace_table(s["providers"], "gold", "dim_provider"),
+        "dim_payer": lake.replace_table(s["payers"], "gold", "dim_payer"),
+        "fact_encounters": lake.replace_table(star.fact_encounters(s["encounters"]), "gold",
+                                              "fact_encounters"),
+    }
     fact = lake.read_table("gold", "fact_encounters")
-    lake.replace_table(agg.readmission_by_provider_month(fact), "gold", "agg_readmission_30d")
-    lake.replace_table(agg.cost_by_condition(s["conditions"], fact), "gold", "agg_cost_by_condition")
-    lake.replace_table(agg.utilization_monthly(fact), "gold", "agg_utilization_monthly")
+    rows["agg_readmission_30d"] = lake.replace_table(agg.readmission_by_provider_month(fact),
+                                                     "gold", "agg_readmission_30d")
+    rows["agg_cost_by_condition"] = lake.replace_table(agg.cost_by_condition(s["conditions"], fact),
+                                                       "gold", "agg_cost_by_condition")
+    rows["agg_utilization_monthly"] = lake.replace_table(agg.utilization_monthly(fact), "gold",
+                                                         "agg_utilization_monthly")
     register_gold(lake)
-    return {t: _count(lake, "gold", t) for t in GOLD_TABLES}
+    return {t: rows[t] for t in GOLD_TABLES}
 
 
 def register_gold(lake: Lake, database: str = "gold") -> None:

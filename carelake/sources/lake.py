@@ -12,7 +12,10 @@ HDFS and object stores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 def cluster_by_date(df: DataFrame, date_col: str = "ingest_date") -> DataFrame:
     """Rebalance rows by batch date before a date-partitioned write.
 
@@ -80,18 +83,20 @@ class Lake:
         return [f for _, f in self.versions(layer, name)
                 if exists(self.spark, f"{base}/{f}/_SUCCESS")]
 
-    def replace_table(self, df: DataFrame, layer: str, name: str, tag: str | None = None) -> str:
-        """Write ``df`` as the next version of ``layer/name`` (data and schema replaced).
+    def replace_table(self, df: DataFrame, layer: str, name: str, tag: str | None = None) -> int:
+        """Write ``df`` as the next version of ``layer/name`` (data and schema replaced) and
+        return the number of rows written, observed during the write itself.
 
         Readers switch to it only once Spark has committed it; a folder left half-written by a
-        failed run is skipped by readers and by later writes. Returns the version path.
+        failed run is skipped by readers and by later writes.
         """
         known = self.versions(layer, name)
         nxt = (known[-1][0] + 1) if known else 1
         folder = f"v={nxt}" + (f".{tag}" if tag else "")
         target = f"{self.path(layer, name)}/{folder}"
-        df.write.mode("errorifexists").parquet(target)
-        return target
+        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
+        return int(seen.get["rows"])
 
     def current_path(self, layer: str, name: str) -> str | None:
         done = self.committed(layer, name)
