@@ -12,10 +12,7 @@ HDFS and object stores.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 def cluster_by_date(df: DataFrame, date_col: str = "ingest_date") -> DataFrame:
     """Rebalance rows by batch date before a date-partitioned write.
 
@@ -85,7 +82,7 @@ class Lake:
 
     def replace_table(self, df: DataFrame, layer: str, name: str, tag: str | None = None) -> int:
         """Write ``df`` as the next version of ``layer/name`` (data and schema replaced) and
-        return the number of rows written, observed during the write itself.
+        return the number of rows written, read from the committed files' footers.
 
         Readers switch to it only once Spark has committed it; a folder left half-written by a
         failed run is skipped by readers and by later writes.
@@ -94,9 +91,8 @@ class Lake:
         nxt = (known[-1][0] + 1) if known else 1
         folder = f"v={nxt}" + (f".{tag}" if tag else "")
         target = f"{self.path(layer, name)}/{folder}"
-        seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(target)
-        return int(seen.get["rows"])
+        df.write.mode("errorifexists").parquet(target)
+        return self.spark.read.parquet(target).count()
 
     def current_path(self, layer: str, name: str) -> str | None:
         done = self.committed(layer, name)
