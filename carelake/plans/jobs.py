@@ -438,10 +438,11 @@ def full_refresh(spark, source_dir):
 
 
 def refresh_restart(spark, source_dir):
-    """A refresh stopped after bronze, then after history, then resumed to completion."""
+    """A refresh stopped after bronze, after history, after silver and half-way through gold,
+    each time started again, then run to completion."""
     root = new_work_dir(spark, "lake")
     landed = landed_tables(spark, source_dir)
-    for stage in ("bronze", "history", "silver"):
+    for stage in ("bronze", "history", "silver", "gold-fact"):
         try:
             rf.refresh(spark, landed, root, halt_after=stage)
         except rf.RefreshHalted:

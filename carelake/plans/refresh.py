@@ -78,8 +78,8 @@ def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True)
 
 
 def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = star.CALENDAR_START,
-               cal_end: dt.date = star.CALENDAR_END, silver: dict[str, DataFrame] | None = None
-               ) -> dict[str, int]:
+               cal_end: dt.date = star.CALENDAR_END, silver: dict[str, DataFrame] | None = None,
+               halt_after: str | None = None) -> dict[str, int]:
     """Build the star schema and its aggregates from silver, then expose gold to SQL.
 
     ``silver`` may supply the silver frames directly instead of the stored silver tables. The
@@ -99,6 +99,7 @@ def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = sta
         "fact_encounters": lake.replace_table(star.fact_encounters(s["encounters"]), "gold",
                                               "fact_encounters"),
     }
+    _halt("gold-fact", halt_after)
     fact = lake.read_table("gold", "fact_encounters")
     rows["agg_readmission_30d"] = lake.replace_table(agg.readmission_by_provider_month(fact),
                                                      "gold", "agg_readmission_30d")
@@ -146,7 +147,8 @@ def refresh(spark: SparkSession, landed: dict[str, DataFrame], lake_root: str,
 
     ``landed`` maps each source table to its landed rows with lineage (``ingest_date``,
     ``_ingest_ts``, ``_source_file``). Returns ``(layer, table_name, rows)`` of every silver and
-    gold table. ``halt_after`` stops the run after the named stage.
+    gold table. ``halt_after`` stops the run after the named stage (``bronze``, ``history``,
+    ``silver``, ``gold``), or half-way through gold after the fact is written (``gold-fact``).
     """
     lake = Lake(spark, lake_root)
     all_dates = sorted(dates) if dates is not None else batch_dates(landed)
@@ -180,7 +182,7 @@ def refresh(spark: SparkSession, landed: dict[str, DataFrame], lake_root: str,
     _halt("silver", halt_after)
 
     if not lake.is_done(f"gold-{last}"):
-        build_gold(lake, as_of)
+        build_gold(lake, as_of, halt_after=halt_after)
         lake.mark_done(f"gold-{last}")
     _halt("gold", halt_after)
     return table_sizes(lake)

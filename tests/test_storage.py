@@ -77,7 +77,7 @@ def _sizes(df):
     return {(r.layer, r.table_name): r.rows for r in df.collect()}
 
 
-@pytest.mark.parametrize("stop", ["bronze", "history", "silver", "gold"])
+@pytest.mark.parametrize("stop", ["bronze", "history", "silver", "gold-fact", "gold"])
 def test_refresh_resumes_after_any_stage(spark, stop):
     tables = _two_batches(spark)
     straight = _sizes(rf.refresh(spark, tables, new_work_dir(spark, "t-straight")))
