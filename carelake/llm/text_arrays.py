@@ -177,3 +177,21 @@ def spread(marks_from: np.ndarray, marks_to: np.ndarray, size: int) -> np.ndarra
     np.add.at(change, marks_from, 1)
     np.add.at(change, marks_to, -1)
     return np.cumsum(change[:-1]) > 0
+
+
+def repeats(keys: np.ndarray) -> np.ndarray:
+    """True for every value that occurs more than once."""
+    ordered = np.sort(keys)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    if not len(again):
+        return np.zeros(len(keys), bool)
+    at = np.minimum(np.searchsorted(again, keys), len(again) - 1)
+    return again[at] == keys
+
+
+def first_of_each(keys: np.ndarray) -> np.ndarray:
+    """True for one occurrence of every value."""
+    first = ~repeats(keys)
+    several = np.flatnonzero(~first)
+    first[several[np.unique(keys[several], return_index=True)[1]]] = True
+    return first
