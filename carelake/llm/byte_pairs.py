@@ -112,7 +112,19 @@ class Vocabulary:
         # A table of pair hashes answers most look-ups, which find nothing, in one step.
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self._slot(self.pairs)] = True
-        self.cache: dict[int, tuple[int, str, bytes]] = {}
+        self.sizes = np.array([len(t) for t in self.tokens])
+        self.spelled = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self.at = np.cumsum(self.sizes) - self.sizes
+        width = len(str(self.step))
+        decimals = b"".join(str(i).encode().ljust(width, b"\0") + b" " for i in range(self.step))
+        self.decimals = np.frombuffer(decimals, np.uint8).reshape(self.step, width + 1)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Empty the cache: sorted hashes of pieces, and their stretch of ``known_ids``."""
+        self.known = np.zeros(0, np.uint64)
+        self.known_at = self.known_size = np.zeros(0, np.int64)
+        self.known_ids = np.zeros(0, np.int32)
 
     @staticmethod
     def _slot(pairs: np.ndarray) -> np.ndarray:
@@ -153,15 +165,15 @@ class Vocabulary:
         order = np.argsort(piece, kind="stable")
         return ids[order], np.searchsorted(piece[order], np.arange(len(bounds)))
 
-    def encode(self, texts: Texts) -> tuple[list[tuple[int, str, bytes]], np.ndarray]:
-        """Count, ids as text and decoded bytes of each piece of a slice; first piece of each text."""
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of a slice, and where the ids of each text begin."""
         ends = texts.offsets[1:] - 1
         real = np.ones(len(texts.data), bool)
         real[ends] = False
         data = texts.data[real]
         offsets = texts.offsets - np.arange(len(texts.offsets))
         if not len(data):
-            return [], np.zeros(len(texts.offsets), np.int64)
+            return np.zeros(0, np.int32), np.zeros(len(texts.offsets), np.int64)
         points, at = code_points(data)
         first = np.zeros(len(points) + 1, bool)
         first[np.searchsorted(at, offsets)] = True
@@ -170,22 +182,48 @@ class Vocabulary:
         hasher = segment_hash(3)
         keys = hasher.of(hasher.running(data), starts, stops)
         distinct, one, back = np.unique(keys, return_index=True, return_inverse=True)
-        names = distinct.tolist()
-        found = [self.cache.get(k) for k in names]
-        new = np.array([i for i, x in enumerate(found) if x is None], np.int64)
-        if len(new):
-            a, b = starts[one[new]], stops[one[new]]
-            bounds = np.concatenate([[0], np.cumsum(b - a)])
-            source = np.arange(bounds[-1]) + np.repeat(a - bounds[:-1], b - a)
-            ids, cuts = self.merge(data[source], bounds)
-            ids, cuts = ids.tolist(), cuts.tolist()
-            if len(self.cache) + len(new) > CACHED:
-                self.cache.clear()
-            for place, i in enumerate(new.tolist()):
-                own = ids[cuts[place]:cuts[place + 1]]
-                found[i] = self.cache[names[i]] = (len(own), " ".join(map(str, own)),
-                                                   b"".join([self.tokens[x] for x in own]))
-        return [found[i] for i in back.tolist()], np.searchsorted(starts, offsets)
+        self._learn(distinct, data, starts[one], stops[one])
+        place = np.searchsorted(self.known, distinct)[back]
+        sizes = self.known_size[place]
+        ids = self.known_ids[_stretches(self.known_at[place], sizes)]
+        return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
+        """Merge the pieces that aren't cached yet."""
+        if len(self.known) > CACHED:
+            self._forget()
+        place = np.searchsorted(self.known, keys)
+        new = np.ones(len(keys), bool)
+        inner = place < len(self.known)
+        new[inner] = self.known[place[inner]] != keys[inner]
+        if not new.any():
+            return
+        sizes = (stops - starts)[new]
+        ids, cuts = self.merge(data[_stretches(starts[new], sizes)],
+                               np.concatenate([[0], np.cumsum(sizes)]))
+        place = place[new]
+        self.known = np.insert(self.known, place, keys[new])
+        self.known_at = np.insert(self.known_at, place, len(self.known_ids) + cuts[:-1])
+        self.known_size = np.insert(self.known_size, place, np.diff(cuts))
+        self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
+
+    def decimal(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
+        """The ids in decimal, a space after each, and where each id's digits begin."""
+        table = self.decimals[ids]
+        filled = table != 0
+        return memoryview(table[filled].tobytes()), np.concatenate([[0], np.cumsum(filled.sum(axis=1))])
+
+    def decode(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
+        """The bytes that ids stand for, and where each id's bytes begin."""
+        sizes = self.sizes[ids]
+        joined = self.spelled[_stretches(self.at[ids], sizes)]
+        return memoryview(joined.tobytes()), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Indexes of the stretches that begin at ``starts``, one after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
 _loaded: dict[str, Vocabulary] = {}
@@ -217,21 +255,18 @@ def encode(documents: DataFrame, ranks, keep_ids: bool = False) -> DataFrame:
         vocabulary = _vocabulary(ranks.value)
         for batch in batches:
             for texts in slices(batch["text"]):
-                pieces, begin = vocabulary.encode(texts)
-                counts, ids, decoded, lists = [], [], [], []
-                for a, b in zip(begin[:-1].tolist(), begin[1:].tolist(), strict=True):
-                    own = pieces[a:b]
-                    joined = " ".join([x[1] for x in own])
-                    counts.append(sum([x[0] for x in own]))
-                    ids.append(hashlib.sha256(joined.encode()).hexdigest())
-                    decoded.append(hashlib.sha256(b"".join([x[2] for x in own])).hexdigest())
-                    if keep_ids:
-                        lists.append(np.array(joined.split(), np.int32))
-                columns = [batch["doc_id"].slice(texts.first, len(texts)), pa.array(counts, pa.int64()),
-                           pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+                ids, begin = vocabulary.encode(texts)
+                written, digits = vocabulary.decimal(ids)
+                spelled, letters = vocabulary.decode(ids)
+                pairs = list(zip(digits[begin[:-1]].tolist(), digits[begin[1:]].tolist(), strict=True))
+                hashes = [hashlib.sha256(written[a:max(a, b - 1)]).hexdigest() for a, b in pairs]
+                pairs = list(zip(letters[begin[:-1]].tolist(), letters[begin[1:]].tolist(), strict=True))
+                decoded = [hashlib.sha256(spelled[a:b]).hexdigest() for a, b in pairs]
+                columns = [batch["doc_id"].slice(texts.first, len(texts)), pa.array(np.diff(begin)),
+                           pa.array(hashes, pa.string()), pa.array(decoded, pa.string())]
                 names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
                 if keep_ids:
-                    columns.append(pa.array(lists, pa.list_(pa.int32())))
+                    columns.append(pa.ListArray.from_arrays(pa.array(begin.astype(np.int32)), pa.array(ids)))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -241,13 +276,16 @@ def encode(documents: DataFrame, ranks, keep_ids: bool = False) -> DataFrame:
 
 
 def decode(encoded: DataFrame, ranks) -> DataFrame:
-    """``doc_id, text`` of rows with ``ids``; bytes that aren't UTF-8 become replacement characters."""
+    """``doc_id, text`` of rows with ``ids`` (NULL: empty); bytes that aren't UTF-8 become replacement characters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(ranks.value).tokens
+        vocabulary = _vocabulary(ranks.value)
         for batch in batches:
-            texts = [None if ids is None else b"".join([tokens[i] for i in ids]).decode("utf-8", "replace")
-                     for ids in batch["ids"].to_pylist()]
+            lists = batch["ids"]
+            spelled, letters = vocabulary.decode(lists.flatten().to_numpy())
+            ends = letters[np.cumsum(lists.value_lengths().fill_null(0).to_numpy())].tolist()
+            texts = [str(spelled[a:b], "utf-8", "replace")
+                     for a, b in zip([0, *ends[:-1]], ends, strict=True)]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())],
                                              ["doc_id", "text"])
 
