@@ -33,3 +33,15 @@ def keep_listed(documents: DataFrame, listed: DataFrame) -> DataFrame:
                         & (F.col("key") == F.col("key_")), "left_semi")
     one = Window.partitionBy("doc", "key").orderBy(F.lit(1))
     return found.withColumn("n", F.row_number().over(one)).where("n = 1").select("row.*")
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
+    """``label, text`` of at most ``per_label`` rows of each label, chosen by a hash of their id.
+
+    ``labels`` has ``doc_id`` and ``label``. The chosen ids are few, so they are broadcast.
+    """
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (labels.where("label is not null and doc_id is not null").select("doc_id", "label")
+              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n"))
+    return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("label", "text"))

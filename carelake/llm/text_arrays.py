@@ -195,3 +195,12 @@ def first_of_each(keys: np.ndarray) -> np.ndarray:
     several = np.flatnonzero(~first)
     first[several[np.unique(keys[several], return_index=True)[1]]] = True
     return first
+
+
+def byte_grams(data: np.ndarray, size: int, bits: int) -> np.ndarray:
+    """A ``bits``-bit hash of the ``size`` bytes (8 at most) from each position; past the end are zeros."""
+    padded = np.zeros(len(data) + 8, np.uint8)
+    padded[:len(data)] = data
+    packed = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    packed = packed & np.uint64((1 << 8 * size) - 1)
+    return (packed * np.uint64(0x9E3779B97F4A7C15 + 2 * size) >> np.uint64(64 - bits)).astype(np.int32)
