@@ -74,7 +74,9 @@ class Toxicity:
 
 def train(texts: list[str | None], toxic: np.ndarray, seed: int = 5) -> Toxicity:
     """Fit embeddings and softmax by gradient steps over all given texts."""
-    toxic = np.asarray(toxic, bool)
+    full = [words(p).counts() > 0 for p in slices(pa.array(texts, pa.string()))]
+    full = np.concatenate([np.zeros(0, bool), *full])
+    texts, toxic = [t for t, ok in zip(texts, full, strict=True) if ok], np.asarray(toxic, bool)[full]
     if not len(toxic) or toxic.all() or not toxic.any():
         share = toxic.mean() if len(toxic) else 0.0
         return Toxicity(np.zeros(1 << BITS), float(np.log((share + 1e-9) / (1 - share + 1e-9))))
