@@ -37,7 +37,7 @@ from carelake.llm.text_arrays import (
 )
 
 NO_ID = -(1 << 63)
-CANDIDATES = "high long, low int, doc long, text_key long, first int, last int, sure boolean"
+CANDIDATES = "high long, low int, doc long, text_key int, first int, last int, sure boolean"
 
 
 def _windows(texts: Texts, found: Words, size: int, seed: int) -> np.ndarray:
@@ -81,7 +81,7 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
                 at, high = at[maybe], high[maybe]
                 low = _windows(texts, found, size, 2)[at] >> np.uint64(33)
                 text = np.searchsorted(found.of_text, at, "right") - 1
-                part = np.empty(len(at), [("high", "i8"), ("doc", "i8"), ("text_key", "i8"),
+                part = np.empty(len(at), [("high", "i8"), ("doc", "i8"), ("text_key", "i4"),
                                           ("low", "i4"), ("first", "i4")])
                 part["high"], part["low"] = high.view(np.int64), low
                 part["doc"], part["text_key"] = ids[texts.first + text], keys[texts.first + text]
@@ -97,7 +97,8 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
         head = np.flatnonzero(np.concatenate([[True], ~same]))[group]
         later = (rows["doc"] != rows["doc"][head]) | (rows["first"] != rows["first"][head])
         # One row stands for all equal positions: repeated rows of one text.
-        open_ = rows[~later]
+        # In the order of texts their ids repeat, which shuffle files store in little room.
+        open_ = np.sort(rows[~later], order=("doc", "text_key", "first"))
         yield from _batches(open_, open_["first"], open_["first"], False)
         sure = np.sort(rows[later], order=("doc", "text_key", "first"))
         if len(sure):
@@ -132,7 +133,7 @@ def _batches(rows: np.ndarray, first: np.ndarray, last: np.ndarray,
 def _keyed(documents: DataFrame) -> DataFrame:
     """The texts with a key that is never NULL: the document's id and a hash of its text."""
     return documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc"),
-                            F.xxhash64("text").alias("text_key"), "text", "doc_id")
+                            F.hash("text").alias("text_key"), "text", "doc_id")
 
 
 def remove_repeats(documents: DataFrame, size: int = 20, keep_text: bool = False) -> DataFrame:
