@@ -6,12 +6,29 @@ Raw extracts are dirty; every parser returns NULL instead of raising under ANSI
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money and stay lengths are summed as decimals so totals do not depend on row order and
 # rounding half up is exact.
-MONEY = "decimal(20,6)"
+MONEY = "decimal(38,6)"
+
+
+DAY = r"\A\d{4}-\d{2}-\d{2}\z"
+INSTANT = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+
+
+def utc_timestamp(at: dt.datetime | dt.date | str | Column) -> Column:
+    """A moment as a timestamp; without a zone it is UTC, whatever zone the host is in."""
+    if isinstance(at, Column):
+        return at.cast("timestamp")
+    if isinstance(at, dt.datetime):
+        at = at if at.tzinfo else at.replace(tzinfo=dt.timezone.utc)
+    elif isinstance(at, dt.date):
+        at = dt.datetime.combine(at, dt.time(), dt.timezone.utc)
+    return F.lit(at if isinstance(at, str) else at.isoformat(sep=" ")).cast("timestamp")
 
 
 def col(c: str | Column) -> Column:
@@ -19,13 +36,16 @@ def col(c: str | Column) -> Column:
 
 
 def parse_instant(c: str | Column) -> Column:
-    """ISO-8601 instant text (``2019-02-03T10:22:00Z``) to a timestamp; NULL when invalid."""
-    return col(c).try_cast("timestamp")
+    """ISO-8601 instant text (``2019-02-03T10:22:00Z``) to a timestamp; NULL when invalid.
+
+    The pattern comes first because a cast also takes a time alone and gives it today's date.
+    """
+    return F.when(col(c).rlike(INSTANT), col(c).try_cast("timestamp"))
 
 
 def parse_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text to a date; impossible dates such as ``1984-13-40`` give NULL."""
-    return col(c).try_cast("date")
+    return F.when(col(c).rlike(DAY), col(c).try_cast("date"))
 
 
 def parse_double(c: str | Column) -> Column:
@@ -38,13 +58,12 @@ def title_words(c: str | Column) -> Column:
     return F.initcap(col(c))
 
 
-def name_hash(first: str | Column, last: str | Column, salt: str | None = None) -> Column:
-    """Lower-case hex SHA-256 of first and last name joined by a space, NULL parts skipped.
+def name_hash(*names: str | Column, salt: str | None = None) -> Column:
+    """Lower-case hex SHA-256 of the salt and the names joined by a space, NULL parts skipped.
 
     This pseudonymizes (the hash is stable, so records still link); it does not anonymize.
     """
-    parts = [col(first), col(last)]
-    text = F.concat_ws(" ", *parts)
+    text = F.concat_ws(" ", *[col(name) for name in names])
     if salt:
         text = F.concat(F.lit(salt), text)
     return F.sha2(text, 256)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from carelake.functions.parse import (money_avg, money_sum, ratio_half_up, safe_ratio,
                                       year_month)
-from carelake.operators.joins import bounded_broadcast
 from carelake.operators.readmission import INPATIENT
 
 EMERGENCY = "emergency"
@@ -65,7 +64,7 @@ def overall_readmission_rate(agg: DataFrame) -> DataFrame:
 def cost_by_payer(fact: DataFrame, payers: DataFrame) -> DataFrame:
     """Encounters and unrounded total claim per payer name, costliest first; unknown payers are
     dropped and namesakes merge."""
-    joined = fact.select("payer_id", "total_claim_cost").join(bounded_broadcast(payers), "payer_id")
+    joined = fact.select("payer_id", "total_claim_cost").join(payers, "payer_id")
     return (joined.groupBy("payer_name")
             .agg(F.count(F.lit(1)).alias("encounters"), F.sum("total_claim_cost").alias("total_cost"))
             .orderBy(F.col("total_cost").desc_nulls_last(), F.col("payer_name").asc_nulls_first()))
@@ -78,7 +77,7 @@ def top_payer(fact: DataFrame, payers: DataFrame) -> DataFrame:
 def provider_readmission_ranking(agg: DataFrame, providers: DataFrame, min_discharges: int = 20
                                  ) -> DataFrame:
     """Pooled unrounded readmission rate per provider name with at least ``min_discharges``."""
-    joined = agg.join(bounded_broadcast(providers.select("provider_id", "provider_name")),
+    joined = agg.join(providers.select("provider_id", "provider_name"),
                       "provider_id")
     pooled = (joined.groupBy("provider_name")
               .agg(F.sum("inpatient_discharges").cast("bigint").alias("discharges"),
@@ -126,7 +125,7 @@ def cost_by_provider_specialty(fact: DataFrame, providers: DataFrame) -> DataFra
     """Encounters, claim cost and pooled readmission rate per provider specialty; unknown
     providers and missing specialties fall in the NULL group."""
     joined = fact.select("provider_id", "encounter_class", "total_claim_cost", "readmitted_30d").join(
-        bounded_broadcast(providers.select("provider_id", "specialty")), "provider_id", "left")
+        providers.select("provider_id", "specialty"), "provider_id", "left")
     inp = F.col("encounter_class") == F.lit(INPATIENT)
     agg = joined.groupBy("specialty").agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -142,7 +141,7 @@ def cost_by_provider_specialty(fact: DataFrame, providers: DataFrame) -> DataFra
 def out_of_pocket_by_payer_year(fact: DataFrame, payers: DataFrame) -> DataFrame:
     """Claim, coverage and patient out-of-pocket sums per payer name and start year."""
     joined = fact.select("payer_id", "start_ts", "total_claim_cost", "payer_coverage",
-                         "patient_out_of_pocket").join(bounded_broadcast(payers), "payer_id", "left")
+                         "patient_out_of_pocket").join(payers, "payer_id", "left")
     return (joined.groupBy("payer_name", F.year("start_ts").alias("year"))
             .agg(F.count(F.lit(1)).alias("encounters"),
                  money_sum("total_claim_cost").alias("claim_cost"),
@@ -183,37 +182,24 @@ def claim_quantiles_by_payer(fact: DataFrame, payers: DataFrame, accuracy: int =
                              ) -> DataFrame:
     """Approximate median and 95th percentile of claims per payer name (NULL for unknown)."""
     claims = fact.filter(F.col("total_claim_cost").isNotNull()).select("payer_id", "total_claim_cost")
-    joined = claims.join(bounded_broadcast(payers), "payer_id", "left")
+    joined = claims.join(payers, "payer_id", "left")
     return joined.groupBy("payer_name").agg(
         F.count(F.lit(1)).alias("claims"),
         F.percentile_approx("total_claim_cost", 0.5, accuracy).alias("p50_claim"),
         F.percentile_approx("total_claim_cost", 0.95, accuracy).alias("p95_claim"))
 
 
-def approx_patients_by_month_class(fact: DataFrame, rsd: float = 0.01, exact_below: int = 400
-                                   ) -> DataFrame:
+def approx_patients_by_month_class(fact: DataFrame, log_entries: int = 13) -> DataFrame:
     """Estimated distinct patients per start month and class, for dashboards at scale.
 
-    A HyperLogLog++ sketch (``rsd`` relative error) estimates every group. Groups whose estimate
-    is below ``exact_below`` are small by definition, so their exact distinct count is cheap and
-    replaces the estimate; this makes small groups exact. The estimate never exceeds the rows.
+    One theta sketch per group: it holds up to ``2 ** log_entries`` patients and is exact until then,
+    so small groups need no pass of their own. The estimate never exceeds the rows.
     """
-    keyed = fact.select(year_month("start_ts").alias("month"), "encounter_class", "patient_id")
-    keys = ["month", "encounter_class"]
-    est = keyed.groupBy(*keys).agg(
+    found = fact.groupBy(year_month("start_ts").alias("month"), "encounter_class").agg(
         F.count(F.lit(1)).alias("encounters"),
-        F.approx_count_distinct("patient_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select(
-        *[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = [keyed[k].eqNullSafe(small[f"_s_{k}"]) for k in keys]
-    exact = (keyed.join(small, cond, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("patient_id").alias("_exact")))
-    econd = [est[k].eqNullSafe(exact[k]) for k in keys]
-    joined = est.join(exact, econd, "left").select(*[est[k] for k in keys], "encounters", "_est",
-                                                     "_exact")
-    value = F.coalesce(F.col("_exact"), F.col("_est")).cast("double")
-    return joined.select(*keys, "encounters",
-                         F.least(value, F.col("encounters").cast("double")).alias("patients_estimate"))
+        F.theta_sketch_estimate(F.theta_sketch_agg("patient_id", log_entries)).alias("_estimate"))
+    estimate = F.least(F.coalesce("_estimate", F.lit(0)), "encounters").cast("double")
+    return found.select("month", "encounter_class", "encounters", estimate.alias("patients_estimate"))
 
 
 def readmission_by_age_group(fact: DataFrame, patients: DataFrame) -> DataFrame:
@@ -231,7 +217,7 @@ def readmission_by_age_group(fact: DataFrame, patients: DataFrame) -> DataFrame:
 
 
 def provider_los_outliers(fact: DataFrame, providers: DataFrame, min_stays: int = 20,
-                          threshold: float = 3.0, accuracy: int = 10000) -> DataFrame:
+                          threshold: float = 2.0, accuracy: int = 10000) -> DataFrame:
     """Providers whose mean inpatient stay lies far above their specialty's.
 
     Each provider with at least ``min_stays`` inpatient stays of known length gets its mean stay;
@@ -239,7 +225,7 @@ def provider_los_outliers(fact: DataFrame, providers: DataFrame, min_stays: int
     and their median absolute deviation give a robust z-score, ``(mean - median) / (1.4826 *
     MAD)``. The provider means are aggregated map-side first; the medians are then windows over
     that one-row-per-provider table, whose specialty groups are bounded by the provider count.
-    ``is_outlier`` marks z above ``threshold``; z is NULL when the deviation is 0.
+    Providers with z above ``threshold`` are returned; no provider stands out where the deviation is 0.
     """
     stays = fact.filter((F.col("encounter_class") == F.lit(INPATIENT))
                         & F.col("length_of_stay_days").isNotNull())
@@ -247,7 +233,7 @@ def provider_los_outliers(fact: DataFrame, providers: DataFrame, min_stays: int
            .agg(F.count(F.lit(1)).alias("stays"),
                 F.avg("length_of_stay_days").alias("avg_los_days"))
            .filter(F.col("stays") >= min_stays))
-    per = per.join(bounded_broadcast(providers.select("provider_id", "provider_name", "specialty")),
+    per = per.join(providers.select("provider_id", "provider_name", "specialty"),
                    "provider_id", "left")
     # One row per provider: the specialty medians are windows over this small table.
     w = Window.partitionBy("specialty")
@@ -257,6 +243,6 @@ def provider_los_outliers(fact: DataFrame, providers: DataFrame, min_stays: int
         F.abs(F.col("avg_los_days") - F.col("specialty_median_los")), 0.5, accuracy).over(w))
     z = F.try_divide(F.col("avg_los_days") - F.col("specialty_median_los"),
                      F.nullif(F.col("_mad") * F.lit(1.4826), F.lit(0.0)))
-    return per.select("provider_id", "provider_name", "specialty", "stays", "avg_los_days",
-                      "specialty_median_los", z.alias("robust_z"),
-                      F.coalesce(z > threshold, F.lit(False)).alias("is_outlier"))
+    return (per.withColumn("robust_z", z).filter(F.col("robust_z") > threshold)
+            .select("provider_id", "provider_name", "specialty", "stays", "avg_los_days",
+                    "specialty_median_los", "robust_z"))

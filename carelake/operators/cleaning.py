@@ -26,8 +26,7 @@ def pseudonymize(df: DataFrame, hash_cols: list[str], drop_cols: list[str],
     The hash is stable, so records still link across batches; this is pseudonymization, not
     anonymization.
     """
-    hashed = df.withColumn(out, name_hash(*hash_cols, salt=salt) if len(hash_cols) == 2
-                           else F.sha2(F.concat_ws(" ", *hash_cols), 256))
+    hashed = df.withColumn(out, name_hash(*hash_cols, salt=salt))
     return hashed.drop(*{*drop_cols, *hash_cols})
 
 

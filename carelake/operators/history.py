@@ -11,26 +11,17 @@ writes as a new table version (see :mod:`carelake.sources.lake`).
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.parse import tracked_hash
+from carelake.functions.parse import tracked_hash, utc_timestamp
 from carelake.operators.sequence import fill_forward, month_bucket
 
 TRACKED = ["city", "state", "zip"]
 
 
-def _at(at: dt.datetime | dt.date | str | Column) -> Column:
-    if isinstance(at, Column):
-        return at.cast("timestamp")
-    if isinstance(at, dt.datetime):
-        return F.lit(at).cast("timestamp")
-    return F.lit(str(at)).cast("timestamp")
-
-
 def _differs(cols: Sequence[str], lprefix: str, rprefix: str) -> Column:
     cond = F.lit(False)
     for c in cols:
@@ -43,7 +34,7 @@ def scd2_initial(updates: DataFrame, at, tracked: Sequence[str] = TRACKED) -> Da
     return updates.select(
         *updates.columns,
         tracked_hash(*tracked).alias("row_hash"),
-        _at(at).alias("effective_from"),
+        utc_timestamp(at).alias("effective_from"),
         F.lit(None).cast("timestamp").alias("effective_to"),
         F.lit(True).alias("is_current"))
 
@@ -70,7 +61,7 @@ def scd2_apply(history: DataFrame, updates: DataFrame, at, key: str = "patient_i
 
     Closed versions pass through without a join; only current versions meet the updates.
     """
-    at_c = _at(at)
+    at_c = utc_timestamp(at)
     cols = updates.columns
     closed = history.filter(~F.col("is_current"))
     cur = scd2_current(history)

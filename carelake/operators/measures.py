@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from carelake.functions.parse import nonzero, safe_ratio
 from carelake.operators.aggregates import EMERGENCY
 from carelake.operators.readmission import INPATIENT
-from carelake.operators.star import CALENDAR_END, CALENDAR_START, calendar_days, dim_date
+from carelake.operators.star import CALENDAR_END, CALENDAR_START, dim_date
 
 MEASURES = ["total_encounters", "unique_patients", "visits_per_patient", "total_claim_cost",
             "avg_cost_per_encounter", "payer_coverage_pct", "inpatient_discharges",
@@ -143,14 +143,11 @@ def cost_yoy(fact: DataFrame, grain: str = "year", start: dt.date = CALENDAR_STA
 
 
 def _cost_yoy_daily(inside: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Day grain: every calendar day joined to its own and its year-earlier cost. Both sides have
-    at most one row per calendar day, so they are broadcast when the calendar is small."""
+    """Day grain: every calendar day joined to its own and its year-earlier cost."""
     daily = inside.groupBy(F.to_date("start_ts").alias("date")).agg(
         F.sum("total_claim_cost").alias("total_claim_cost"))
-    small = calendar_days(start, end) <= 200_000
     cal = dim_date(inside.sparkSession, start, end).select("date")
-    cal = F.broadcast(cal) if small else cal
-    cur = F.broadcast(daily) if small else daily
+    cur = daily
     prior = cur.select(F.col("date").alias("_prior_date"),
                        F.col("total_claim_cost").alias("prior_year_cost"))
     both = (cal.join(cur, "date", "left")

@@ -12,24 +12,28 @@ INPATIENT = "inpatient"
 STAY_ORDER = ["start_ts", "encounter_id"]
 
 
-def with_readmission_flag(encounters: DataFrame, days: int = 30, column: str = "readmitted_30d"
-                          ) -> DataFrame:
+def with_readmission_flag(encounters: DataFrame, days: int = 30, column: str = "readmitted_30d",
+                          inpatient_only: bool = False) -> DataFrame:
     """Add ``readmitted_30d`` (int) to every encounter.
 
     An inpatient stay is flagged 1 when the patient's next inpatient stay (ordered by start, then
     encounter id) starts 0 to ``days`` calendar days after this stay's discharge date. Only the
     next stay is tested; open stays, last stays and non-inpatient encounters get 0.
 
-    Every encounter class is sequenced per patient in one pass (the key is patient and class, and
-    the inpatient sequence is the one whose class is exactly ``inpatient``), so the flag needs no
-    join back to the encounters, and a caller's filter on the class is pushed below the window.
+    Only inpatient stays are sequenced; the other encounters pass by. ``encounters`` is read for
+    both, so a caller whose frame is costly to compute checkpoints it first, or passes inpatient
+    stays alone with ``inpatient_only``.
     """
-    seq = with_neighbor(encounters, ["patient_id", "encounter_class"], STAY_ORDER,
-                        month_bucket("start_ts"), ["start_ts"], "next", prefix="_next_")
+    is_stay = F.col("encounter_class").eqNullSafe(F.lit(INPATIENT))
+    stays = encounters if inpatient_only else encounters.filter(is_stay)
+    seq = with_neighbor(stays, ["patient_id"], STAY_ORDER, month_bucket("start_ts"), ["start_ts"],
+                        "next", prefix="_next_")
     gap = F.datediff(F.to_date("_next_start_ts"), F.to_date("stop_ts"))
-    inpatient = F.col("encounter_class") == F.lit(INPATIENT)
-    flag = F.when(inpatient & gap.between(0, days), 1).otherwise(0).cast("int")
-    return seq.withColumn(column, flag).drop("_next_start_ts")
+    flag = F.when(gap.between(0, days), 1).otherwise(0).cast("int")
+    flagged = seq.select(*encounters.columns, flag.alias(column))
+    if inpatient_only:
+        return flagged
+    return flagged.unionByName(encounters.filter(~is_stay).withColumn(column, F.lit(0)))
 
 
 def flag_readmissions(encounters: DataFrame, days: int = 30) -> DataFrame:

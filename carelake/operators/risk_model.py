@@ -26,21 +26,21 @@ HOLDOUT_FOLDS = 5
 
 
 def stay_features(fact: DataFrame, patients: DataFrame) -> DataFrame:
-    """Inpatient stays with model features, the label and a deterministic train/held-out split."""
+    """Inpatient stays with features known at discharge, the label and a deterministic train/held-out split."""
     inp = fact.filter(F.col("encounter_class") == F.lit(INPATIENT))
-    dims = patients.select("patient_id", "age", "income", "gender", "is_deceased")
+    dims = patients.select("patient_id", "birth_date", "income", "gender")
     joined = inp.join(dims, "patient_id", "left")
-    fold = F.pmod(F.xxhash64("encounter_id"), F.lit(HOLDOUT_FOLDS))
+    fold = F.pmod(F.xxhash64("patient_id"), F.lit(HOLDOUT_FOLDS))  # a patient is in one split only
+    age = F.floor(F.months_between(F.coalesce("stop_ts", "start_ts"), "birth_date") / 12)
     return joined.select(
         "encounter_id", "patient_id",
         F.col("readmitted_30d").cast("double").alias("label"),
         *[F.col(c).cast("double").alias(c) for c in
-          ["length_of_stay_days", "total_claim_cost", "base_cost", "payer_coverage", "age",
-           "income"]],
+          ["length_of_stay_days", "total_claim_cost", "base_cost", "payer_coverage", "income"]],
+        age.cast("double").alias("age"),
         F.try_divide(F.col("payer_coverage"), F.col("total_claim_cost")).alias("coverage_share"),
         F.month("start_ts").cast("double").alias("start_month"),
         F.coalesce(F.col("gender"), F.lit("unknown")).alias("gender"),
-        F.coalesce(F.col("is_deceased"), F.lit(False)).cast("double").alias("is_deceased"),
         F.when(fold == 0, F.lit("holdout")).otherwise(F.lit("train")).alias("split"))
 
 
@@ -52,7 +52,7 @@ def risk_pipeline(reg: float = 0.01) -> Pipeline:
                       handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_ix" for c in CATEGORICAL],
                       outputCols=[f"{c}_oh" for c in CATEGORICAL], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*imputed, *[f"{c}_oh" for c in CATEGORICAL], "is_deceased"],
+        VectorAssembler(inputCols=[*imputed, *[f"{c}_oh" for c in CATEGORICAL]],
                         outputCol="raw_features", handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.parse import date_key
-from carelake.operators.joins import bounded_broadcast
 from carelake.operators.readmission import with_readmission_flag
 
 CALENDAR_START = dt.date(2010, 1, 1)
@@ -61,41 +60,49 @@ def length_of_stay_days(start: str = "start_ts", stop: str = "stop_ts") -> F.Col
     return F.round(secs / F.lit(86400), 2).cast("double")
 
 
-def fact_encounters(encounters: DataFrame, days: int = 30, flags: bool = True) -> DataFrame:
+FACT_COLUMNS = ["encounter_id", "patient_id", "provider_id", "payer_id", "organization_id",
+                "encounter_class", "start_ts", "stop_ts", "start_date_key", "length_of_stay_days",
+                "base_cost", "total_claim_cost", "payer_coverage", "patient_out_of_pocket",
+                "reason_desc", "readmitted_30d"]
+
+
+def fact_encounters(encounters: DataFrame, days: int = 30, flags: bool = True,
+                    inpatient_only: bool = False) -> DataFrame:
     """One row per clean encounter with readmission flag, date key, stay length and
     out-of-pocket cost (claim minus coverage, possibly negative).
 
     With ``flags=False`` the readmission flag (a per-patient sequence, the one costly step) is
-    left out, for reports that never read it.
+    left out, for reports that never read it. Columns that ``encounters`` lacks are left out too, so
+    a report can select what it needs first. ``inpatient_only`` says that all rows are inpatient.
     """
-    flagged = with_readmission_flag(encounters, days) if flags else encounters
-    tail = ["readmitted_30d"] if flags else []
-    return flagged.select(
-        "encounter_id", "patient_id", "provider_id", "payer_id", "organization_id",
-        "encounter_class", "start_ts", "stop_ts",
-        date_key("start_ts").alias("start_date_key"),
-        length_of_stay_days().alias("length_of_stay_days"),
-        "base_cost", "total_claim_cost", "payer_coverage",
-        (F.col("total_claim_cost") - F.col("payer_coverage")).alias("patient_out_of_pocket"),
-        "reason_desc", *tail)
+    flagged = with_readmission_flag(encounters, days, inpatient_only=inpatient_only) if flags else encounters
+    derived = {
+        "start_date_key": date_key("start_ts"),
+        "length_of_stay_days": length_of_stay_days(),
+        "patient_out_of_pocket": F.col("total_claim_cost") - F.col("payer_coverage"),
+    }
+    if not {"total_claim_cost", "payer_coverage"} <= set(flagged.columns):
+        del derived["patient_out_of_pocket"]
+    return flagged.withColumns(derived).select(
+        *[c for c in FACT_COLUMNS if c in flagged.columns or c in derived])
 
 
 def star_join(fact: DataFrame, patients: DataFrame | None = None,
               providers: DataFrame | None = None, payers: DataFrame | None = None,
-              calendar: DataFrame | None = None, calendar_rows: int | None = None) -> DataFrame:
+              calendar: DataFrame | None = None) -> DataFrame:
     """Join the fact many-to-one to the dimensions given, keeping every fact row.
 
-    Only the dimensions a request needs should be passed. Small dimensions are broadcast after a
-    size check; the patient dimension grows with the data and is shuffle-joined.
+    Only the dimensions a request needs should be passed. The calendar has one row per
+    day and is broadcast; for the others Spark chooses by their size.
     """
     out = fact
     if patients is not None:
         out = out.join(patients, "patient_id", "left")
     if providers is not None:
-        out = out.join(bounded_broadcast(providers), "provider_id", "left")
+        out = out.join(providers, "provider_id", "left")
     if payers is not None:
-        out = out.join(bounded_broadcast(payers), "payer_id", "left")
+        out = out.join(payers, "payer_id", "left")
     if calendar is not None:
         cal = calendar.withColumnRenamed("date_key", "start_date_key")
-        out = out.join(bounded_broadcast(cal, known_rows=calendar_rows), "start_date_key", "left")
+        out = out.join(F.broadcast(cal), "start_date_key", "left")
     return out

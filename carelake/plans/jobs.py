@@ -94,7 +94,8 @@ def _split_patients(spark, source_dir, cut: dt.date = CUT):
     raw = _raw(spark, source_dir, "patients")
     before = cl.clean_patients(raw.filter(F.col("ingest_date") < F.lit(cut)))
     after = cl.clean_patients(raw.filter(F.col("ingest_date") >= F.lit(cut)))
-    return hist.scd2_initial(before, HISTORY_AT), after
+    began = raw.filter(F.col("ingest_date") < F.lit(cut)).agg(F.max("ingest_date")).first()[0]
+    return hist.scd2_initial(before, began or cut), after
 
 
 def patient_address_changes(spark, source_dir, cut: dt.date = CUT):
@@ -104,9 +105,16 @@ def patient_address_changes(spark, source_dir, cut: dt.date = CUT):
 
 
 def scd2_apply_batch(spark, source_dir, cut: dt.date = CUT):
-    """History before ``cut`` with the patient updates from ``cut`` applied at ``cut``."""
+    """History before ``cut`` with the patient updates from ``cut`` applied at ``cut``.
+
+    The history before is one version of the stored table and the result the next.
+    """
     history, updates = _split_patients(spark, source_dir, cut)
-    return hist.scd2_apply(history, updates, dt.datetime.combine(cut, dt.time()))
+    lake = Lake(spark, new_work_dir(spark, "history"))
+    lake.replace_table(history, "silver", "patients")
+    lake.replace_table(hist.scd2_apply(lake.read_table("silver", "patients"), updates, cut), "silver",
+                       "patients")
+    return lake.read_table("silver", "patients")
 
 
 def patient_history_all_batches(spark, source_dir):
@@ -125,22 +133,34 @@ def current_patients(spark, source_dir):
 def patient_address_at_encounter(spark, source_dir):
     """Each clean encounter with the patient's address version valid at its start."""
     h = materialize(patient_history_all_batches(spark, source_dir))
-    return hist.address_at(materialize(clean_encounters(spark, source_dir)), h)
+    starts = clean_encounters(spark, source_dir).select("encounter_id", "patient_id", "start_ts")
+    return hist.address_at(materialize(starts), h)
 
 
 # ---------------------------------------------------------------- gold model
 def flag_readmissions(spark, source_dir):
     """30-day readmission flag of every clean encounter."""
-    return rd.flag_readmissions(clean_encounters(spark, source_dir))
+    return rd.flag_readmissions(materialize(clean_encounters(spark, source_dir).select(*SEQUENCED)))
+
 
+SEQUENCED = ["encounter_id", "patient_id", "encounter_class", "start_ts", "stop_ts"]
 
-def fact_encounters(spark, source_dir):
+
+def fact_encounters(spark, source_dir, *columns: str):
     """The encounter fact table.
 
-    Clean encounters are checkpointed first: the readmission sequence reads them twice (rows and
-    month edges), and the newest-version dedupe behind them should run once.
+    Clean encounters are checkpointed first: the readmission sequence reads them more than once, and
+    the newest-version dedupe behind them should run once. ``columns`` names what a report needs
+    besides the ids, class and times, so that only that is checkpointed; by default, everything.
     """
-    return star.fact_encounters(materialize(clean_encounters(spark, source_dir)))
+    clean = clean_encounters(spark, source_dir)
+    return star.fact_encounters(materialize(clean.select(*SEQUENCED, *columns) if columns else clean))
+
+
+def _inpatient_fact(spark, source_dir, *columns: str):
+    """Inpatient stays of the fact with their readmission flag and ``columns``."""
+    stays = clean_encounters(spark, source_dir).filter(F.col("encounter_class") == rd.INPATIENT)
+    return star.fact_encounters(materialize(stays.select(*SEQUENCED, *columns)), inpatient_only=True)
 
 
 def _fact_unflagged(spark, source_dir):
@@ -161,15 +181,14 @@ def dim_date(spark, source_dir):
 
 def encounters_star(spark, source_dir):
     """The fact joined many-to-one with patient, provider, payer and calendar dimensions."""
-    fact = fact_encounters(spark, source_dir)
+    fact = fact_encounters(spark, source_dir, "provider_id", "payer_id", "total_claim_cost")
     out = star.star_join(
         fact,
         patients=dim_patient(spark, source_dir).select("patient_id", "age_group", "gender"),
         providers=clean_providers(spark, source_dir).select("provider_id", "provider_name",
                                                              "specialty"),
         payers=clean_payers(spark, source_dir),
-        calendar=star.dim_date(spark).select("date_key", "year", "quarter", "month"),
-        calendar_rows=star.calendar_days())
+        calendar=star.dim_date(spark).select("date_key", "year", "quarter", "month"))
     return out.select("encounter_id", "encounter_class", "total_claim_cost", "readmitted_30d",
                       "age_group", "gender", "provider_name", "specialty", "payer_name", "year",
                       "quarter", "month")
@@ -177,14 +196,15 @@ def encounters_star(spark, source_dir):
 
 def readmission_by_provider_month(spark, source_dir):
     """Inpatient discharges, readmissions and rate per provider and discharge month."""
-    return agg.readmission_by_provider_month(fact_encounters(spark, source_dir))
+    return agg.readmission_by_provider_month(_inpatient_fact(spark, source_dir, "provider_id"))
 
 
 def raw_provider_readmission(spark, source_dir):
     """Raw encounter rows straight to each provider's monthly readmission rate, as one plan:
     dedupe, typing, completeness filter, readmission sequence and aggregate."""
     raw = _raw(spark, source_dir, "encounters")
-    return agg.readmission_by_provider_month(star.fact_encounters(cl.clean_encounters(raw)))
+    stays = cl.clean_encounters(raw).filter(F.col("encounter_class") == rd.INPATIENT)
+    return agg.readmission_by_provider_month(star.fact_encounters(stays, inpatient_only=True))
 
 
 def cost_by_condition(spark, source_dir):
@@ -205,7 +225,8 @@ def overall_readmission_rate(spark, source_dir):
 
 def readmission_episodes(spark, source_dir):
     """Inpatient stays chained into episodes by 30-day readmissions."""
-    return rd.readmission_episodes(materialize(fact_encounters(spark, source_dir)))
+    return rd.readmission_episodes(
+        materialize(_inpatient_fact(spark, source_dir, "total_claim_cost")))
 
 
 # ---------------------------------------------------------------- reports
@@ -253,7 +274,8 @@ def er_by_year(spark, source_dir):
 
 def cost_by_provider_specialty(spark, source_dir):
     """Encounters, claim cost and readmission rate per provider specialty."""
-    return agg.cost_by_provider_specialty(fact_encounters(spark, source_dir),
+    return agg.cost_by_provider_specialty(fact_encounters(spark, source_dir, "provider_id",
+                                                          "total_claim_cost"),
                                           clean_providers(spark, source_dir))
 
 
@@ -285,18 +307,13 @@ def claim_quantiles_by_payer(spark, source_dir):
 
 
 def approx_patients_by_month_class(spark, source_dir):
-    """Estimated distinct patients per start month and class.
-
-    The estimate and the exact pass for small groups both scan the same three columns, so only
-    those are checkpointed, not the deduplicated encounters behind them.
-    """
-    keyed = _fact_unflagged(spark, source_dir).select("start_ts", "encounter_class", "patient_id")
-    return agg.approx_patients_by_month_class(materialize(keyed))
+    """Estimated distinct patients per start month and class."""
+    return agg.approx_patients_by_month_class(_fact_unflagged(spark, source_dir))
 
 
 def readmission_by_age_group(spark, source_dir):
     """Pooled 30-day readmission rate per patient age band and discharge year."""
-    return agg.readmission_by_age_group(fact_encounters(spark, source_dir),
+    return agg.readmission_by_age_group(_inpatient_fact(spark, source_dir),
                                         dim_patient(spark, source_dir))
 
 
@@ -307,26 +324,28 @@ def provider_los_outliers(spark, source_dir):
 
 
 # ---------------------------------------------------------------- measures
+MEASURED = ["total_claim_cost", "payer_coverage"]
+
+
 def measures_overall(spark, source_dir):
     """The twelve dashboard measures over the whole fact."""
-    return ms.measures(fact_encounters(spark, source_dir))
+    return ms.measures(fact_encounters(spark, source_dir, *MEASURED))
 
 
 def measures_by_class(spark, source_dir):
     """Dashboard measures sliced by encounter class."""
-    return ms.measures(fact_encounters(spark, source_dir), by=["encounter_class"])
+    return ms.measures(fact_encounters(spark, source_dir, *MEASURED), by=["encounter_class"])
 
 
 def _measure_star(spark, source_dir, patients: bool = False, payers: bool = False,
                   calendar: bool = False) -> DataFrame:
-    fact = fact_encounters(spark, source_dir)
+    fact = fact_encounters(spark, source_dir, *MEASURED, *["payer_id"] * payers)
     return star.star_join(
         fact,
         patients=(dim_patient(spark, source_dir).select("patient_id", "age_group")
                   if patients else None),
         payers=clean_payers(spark, source_dir) if payers else None,
-        calendar=(star.dim_date(spark).select("date_key", "year") if calendar else None),
-        calendar_rows=star.calendar_days())
+        calendar=(star.dim_date(spark).select("date_key", "year") if calendar else None))
 
 
 def measures_by_payer_year(spark, source_dir):
@@ -471,67 +490,101 @@ def kpi_digest(spark, source_dir):
     """Recent utilization, costliest conditions and overall readmission rate as one JSON payload."""
     from carelake.operators import insights
 
-    fact = materialize(fact_encounters(spark, source_dir))
+    fact = materialize(fact_encounters(spark, source_dir, "provider_id", "total_claim_cost"))
     monthly = agg.recent_utilization(agg.utilization_monthly(fact))
     top = agg.top_conditions(agg.cost_by_condition(clean_conditions(spark, source_dir), fact))
     overall = agg.overall_readmission_rate(agg.readmission_by_provider_month(fact))
     return insights.kpi_digest(monthly, top, overall)
 
 
-def summarize_rows(spark, source_dir, complete=None, model: str = "first-sentence"):
+def summarize_rows(spark, source_dir, complete=None, model: str = "key-sentence"):
     """One-line headlines of the logged executive summaries, written by a text model."""
     from carelake.operators import insights
 
     log = _raw(spark, source_dir, "summary_log").filter(F.col("summary").isNotNull())
-    prompts = log.select(F.concat(F.lit("Give a one-line headline for this summary:\n"),
-                                  F.col("summary")).alias("prompt"))
-    return insights.summarize_rows(prompts, "prompt", complete or insights.first_sentence, model)
+    return insights.summarize_rows(log, "summary", complete or insights.key_sentence, model)
+
 
+def exec_summary_job(spark, source_dir, complete=None, model: str = "kpi-writer", at=None,
+                     lake: Lake | None = None):
+    """Digest the gold KPIs, have a text model summarize them and append it to the summary log.
 
-def exec_summary_job(spark, source_dir, complete=None, model: str = "kpi-writer"):
-    """Digest the gold KPIs, have a text model summarize them and append it to the summary log."""
+    The log is the one of ``lake``, by default a new one. A failed model call fails the job and
+    leaves the log as it is.
+    """
     from carelake.operators import insights
 
-    lake = Lake(spark, new_work_dir(spark, "summary"))
+    lake = lake or Lake(spark, new_work_dir(spark, "summary"))
     rows = insights.executive_summary(kpi_digest(spark, source_dir),
-                                      complete or insights.kpi_writer, model)
+                                      complete or insights.kpi_writer, model, at)
     # Written once, then read back: a retried task must not produce a second, different text.
     return spark.read.parquet(lake.append_table(rows, "gold", "exec_summary"))
 
 
-def _gold_lake(spark, source_dir) -> Lake:
-    """Gold tables written from silver frames computed straight from the landed tables."""
+def exec_summary_append(spark, source_dir, complete=None, model: str = "stub"):
+    """The logged summaries after two further monthly runs of the summary job."""
+    lake = Lake(spark, new_work_dir(spark, "summary"))
+    lake.append_table(_raw(spark, source_dir, "summary_log"), "gold", "exec_summary")
+    for month in (7, 8):
+        log = exec_summary_job(spark, source_dir, complete, model, dt.datetime(2025, month, 1, 6), lake)
+    return log.select("generated_at", "model", "summary")
+
+
+def _published_gold(spark, source_dir) -> tuple[Lake, str]:
+    """Gold tables straight from the landed tables, published in a database of their own."""
     lake = Lake(spark, new_work_dir(spark, "gold"))
     silver = {"patients": hist.scd2_initial(clean_patients(spark, source_dir), HISTORY_AT),
-              "encounters": clean_encounters(spark, source_dir),
+              "encounters": materialize(clean_encounters(spark, source_dir)),
               "conditions": clean_conditions(spark, source_dir),
               "providers": clean_providers(spark, source_dir),
               "payers": clean_payers(spark, source_dir)}
     rf.build_gold(lake, silver=silver)
-    return lake
+    lake.append_table(_raw(spark, source_dir, "summary_log"), "gold", "exec_summary")
+    database = f"gold_{lake.root.rsplit('-', 1)[-1]}"
+    rf.publish_gold(lake, database)
+    return lake, database
+
+
+def publish_gold_views(spark, source_dir):
+    """Publish the nine gold tables as SQL tables and list each one's rows and columns."""
+    _, database = _published_gold(spark, source_dir)
+    found = None
+    for name in rf.PUBLISHED:
+        table = spark.table(f"{database}.{name}")
+        row = table.agg(F.lit(name).alias("view_name"), F.count(F.lit(1)).alias("rows"),
+                        F.lit(",".join(table.columns)).alias("column_names"))
+        found = row if found is None else found.unionByName(row)
+    return found
 
 
 def query_gold(spark, source_dir):
     """Run every accepted generated statement on freshly built gold tables, capped at 200 rows."""
     from carelake.operators import insights
 
-    _gold_lake(spark, source_dir)
-    return insights.query_gold(spark, _raw(spark, source_dir, "sql_requests"))
+    lake, database = _published_gold(spark, source_dir)
+    return insights.query_gold(_raw(spark, source_dir, "sql_requests"), database, lake.path("answers", "q"))
+
+
+def replay_generated_sql(spark, source_dir):
+    """Which accepted generated statements work on the gold tables, and how many rows each returns."""
+    ran = query_gold(spark, source_dir).filter(F.col("verdict") == "accepted")
+    return ran.select("request_id", "status", F.col("row_count").cast("bigint").alias("result_rows"),
+                      "error")
 
 
 def ask_gold_question(spark, source_dir, generate=None, narrate=None):
     """Answer each logged question: generated SQL (the logged statement unless a model is given),
-    screened, run on gold with caps, and narrated from at most 25 result rows."""
+    screened, run on gold with caps, and narrated from its result rows."""
     from carelake.operators import insights
 
-    _gold_lake(spark, source_dir)
+    lake, database = _published_gold(spark, source_dir)
     req = _raw(spark, source_dir, "sql_requests")
     if generate is not None:
         gen = insights.summarize_rows(req, "question", generate, "generator", keep=["request_id"])
         req = req.drop("generated_sql").join(
             gen.select("request_id", F.col("summary").alias("generated_sql")), "request_id")
-    answers = insights.query_gold(spark, req).join(req.select("request_id", "question"),
-                                                   "request_id")
+    answers = insights.query_gold(req, database, lake.path("answers", "q")).join(
+        req.select("request_id", "question"), "request_id")
     tell = narrate or insights.narrate
 
     def answer(batches):
@@ -550,8 +603,9 @@ def readmission_risk_metrics(spark, source_dir):
     """Training and held-out quality of the readmission risk model: AUC and calibration."""
     from carelake.operators import risk_model
 
-    feats = materialize(risk_model.stay_features(fact_encounters(spark, source_dir),
-                                                 dim_patient(spark, source_dir)))
+    feats = materialize(risk_model.stay_features(
+        _inpatient_fact(spark, source_dir, "total_claim_cost", "base_cost", "payer_coverage"),
+        current_patients(spark, source_dir)))
     return risk_model.score_metrics(risk_model.fit_risk_model(feats), feats)
 
 
@@ -559,7 +613,8 @@ def readmission_risk_model(spark, source_dir):
     """Fit a readmission-risk model on training stays and score every inpatient stay."""
     from carelake.operators import risk_model
 
-    feats = materialize(risk_model.stay_features(fact_encounters(spark, source_dir),
-                                                 dim_patient(spark, source_dir)))
+    feats = materialize(risk_model.stay_features(
+        _inpatient_fact(spark, source_dir, "total_claim_cost", "base_cost", "payer_coverage"),
+        current_patients(spark, source_dir)))
     model = risk_model.fit_risk_model(feats)
     return risk_model.score_stays(model, feats)

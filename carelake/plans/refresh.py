@@ -3,11 +3,13 @@
 Stages run in order and a stage starts only when the previous one succeeded (an exception stops
 the run). Progress is journalled so a stopped run resumes at its first unfinished stage:
 
-* bronze: every batch date is loaded once (a replayed date replaces its own partition);
-* history: the patient history version records, in its folder tag, the last batch applied, so a
-  restart applies exactly the batches after it, in date order;
-* silver snapshots and gold tables are rebuilt from all bronze rows and published as new
-  versions, which readers see only once fully written.
+* bronze: a batch date is loaded when it is new or landed again (its rows or load time differ from
+  those last loaded), and replaces its own partition;
+* history: the patient history version names, in its folder tag, the set of loads applied to it.
+  Batches later than all of those are added; after a late or corrected batch, history is made anew
+  from all batches, each at its own date;
+* silver snapshots and gold tables are rebuilt from all bronze rows whenever that set of loads has
+  changed, and published as new versions, which readers see only once fully written.
 
 Batches that are pending together are processed together: all are loaded into bronze in one
 write, their patient updates are applied to history in one windowed pass (equal to one merge per
@@ -18,7 +20,10 @@ tables as rebuilding after every batch.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +32,7 @@ from carelake.operators import aggregates as agg
 from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import star
-from carelake.sources.lake import Lake, register_views
+from carelake.sources.lake import Lake, exists
 from carelake.sources.tables import SOURCE_TABLES
 
 SILVER_TABLES = ["patients", "encounters", "conditions", "providers", "payers", "procedures",
@@ -45,6 +50,13 @@ def _count(lake: Lake, layer: str, name: str) -> int:
     return lake.read_table(layer, name).count()
 
 
+def write_tables(lake: Lake, layer: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Write independent tables side by side; rows written per table."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        written = pool.map(lambda item: lake.replace_table(item[1], layer, item[0]), tables.items())
+        return dict(zip(tables, written, strict=True))
+
+
 def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True) -> dict[str, int]:
     """Clean every bronze table into silver snapshots and the quality summary.
 
@@ -63,14 +75,12 @@ def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True)
         rows["patients"] = lake.replace_table(new_hist, "silver", "patients")
     else:
         rows["patients"] = _count(lake, "silver", "patients")
-    rows["encounters"] = lake.replace_table(cl.clean_encounters(b["encounters"]), "silver",
-                                            "encounters")
-    rows["conditions"] = lake.replace_table(cl.clean_conditions(b["conditions"]), "silver",
-                                            "conditions")
-    rows["providers"] = lake.replace_table(cl.clean_providers(b["providers"]), "silver", "providers")
-    rows["payers"] = lake.replace_table(cl.clean_payers(b["payers"]), "silver", "payers")
-    rows["procedures"] = lake.replace_table(cl.clean_procedures(b["procedures"]), "silver",
-                                            "procedures")
+    rows |= write_tables(lake, "silver", {
+        "encounters": cl.clean_encounters(b["encounters"]),
+        "conditions": cl.clean_conditions(b["conditions"]),
+        "providers": cl.clean_providers(b["providers"]),
+        "payers": cl.clean_payers(b["payers"]),
+        "procedures": cl.clean_procedures(b["procedures"])})
     # The summary reads the encounters just written rather than recomputing them.
     rows["_dq_summary"] = lake.replace_table(
         cl.quality_summary(lake.read_table("silver", "encounters")), "silver", "_dq_summary")
@@ -80,7 +90,7 @@ def build_silver(lake: Lake, at: dt.datetime = DEFAULT_AT, history: bool = True)
 def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = star.CALENDAR_START,
                cal_end: dt.date = star.CALENDAR_END, silver: dict[str, DataFrame] | None = None,
                halt_after: str | None = None) -> dict[str, int]:
-    """Build the star schema and its aggregates from silver, then expose gold to SQL.
+    """Build the star schema and its aggregates from silver.
 
     ``silver`` may supply the silver frames directly instead of the stored silver tables. The
     fact is written once and read back for the three aggregates, so the readmission window runs
@@ -89,38 +99,41 @@ def build_gold(lake: Lake, as_of: dt.date = star.AS_OF, cal_start: dt.date = sta
     spark = lake.spark
     s = silver or {t: lake.read_table("silver", t) for t in
                    ["patients", "encounters", "conditions", "providers", "payers"]}
-    rows = {
-        "dim_date": lake.replace_table(star.dim_date(spark, cal_start, cal_end), "gold",
-                                       "dim_date"),
-        "dim_patient": lake.replace_table(star.dim_patient(hist.scd2_current(s["patients"]), as_of),
-                                          "gold", "dim_patient"),
-        "dim_provider": lake.replace_table(s["providers"], "gold", "dim_provider"),
-        "dim_payer": lake.replace_table(s["payers"], "gold", "dim_payer"),
-        "fact_encounters": lake.replace_table(star.fact_encounters(s["encounters"]), "gold",
-                                              "fact_encounters"),
-    }
+    rows = write_tables(lake, "gold", {
+        "fact_encounters": star.fact_encounters(s["encounters"]),
+        "dim_date": star.dim_date(spark, cal_start, cal_end),
+        "dim_patient": star.dim_patient(hist.scd2_current(s["patients"]), as_of),
+        "dim_provider": s["providers"],
+        "dim_payer": s["payers"]})
     _halt("gold-fact", halt_after)
     fact = lake.read_table("gold", "fact_encounters")
-    rows["agg_readmission_30d"] = lake.replace_table(agg.readmission_by_provider_month(fact),
-                                                     "gold", "agg_readmission_30d")
-    rows["agg_cost_by_condition"] = lake.replace_table(agg.cost_by_condition(s["conditions"], fact),
-                                                       "gold", "agg_cost_by_condition")
-    rows["agg_utilization_monthly"] = lake.replace_table(agg.utilization_monthly(fact), "gold",
-                                                         "agg_utilization_monthly")
-    register_gold(lake)
+    rows |= write_tables(lake, "gold", {
+        "agg_readmission_30d": agg.readmission_by_provider_month(fact),
+        "agg_cost_by_condition": agg.cost_by_condition(s["conditions"], fact),
+        "agg_utilization_monthly": agg.utilization_monthly(fact)})
     return {t: rows[t] for t in GOLD_TABLES}
 
 
-def register_gold(lake: Lake, database: str = "gold") -> None:
-    """Expose the gold tables to SQL as ``<table>`` and ``gold.<table>`` (the names generated SQL
-    uses). The catalog entries point at the current committed versions."""
+PUBLISHED = [*GOLD_TABLES, "exec_summary"]
+
+
+def publish_gold(lake: Lake, database: str = "gold") -> None:
+    """Expose the gold tables and the summary log to SQL as ``<database>.<table>``.
+
+    A database belongs to the lake that made it. One that another lake made isn't touched: the call
+    fails, and the caller picks another name. Entries point at the current committed versions.
+    """
     spark = lake.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{lake.root}/_catalog/{database}'")
-    for t in GOLD_TABLES:
-        path = lake.current_path("gold", t)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{lake.root}/_catalog/{database}' "
+              f"WITH DBPROPERTIES ('lake' = '{lake.root}')")
+    owner = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED {database}").collect()}
+    if f"(lake,{lake.root})" not in owner.get("Properties", ""):
+        raise ValueError(f"database {database} serves another lake; publish under another name")
+    for t in PUBLISHED:
+        log = lake.path("gold", t)
+        path = lake.current_path("gold", t) if t in GOLD_TABLES else log if exists(spark, log) else None
         if path is None:
             continue
-        register_views({t: lake.read_table("gold", t)})
         spark.sql(f"DROP TABLE IF EXISTS {database}.{t}")
         spark.sql(f"CREATE TABLE {database}.{t} USING parquet LOCATION '{path}'")
 
@@ -135,6 +148,19 @@ def batch_dates(landed: dict[str, DataFrame]) -> list[dt.date]:
     return [r.ingest_date for r in rows if r.ingest_date is not None]
 
 
+def batch_states(landed: dict[str, DataFrame]) -> dict[dt.date, str]:
+    """What tells a landed batch from an earlier landing of its date: rows and newest load time of
+    each table. One short text per batch date, from two columns of each table."""
+    found = None
+    for name, df in landed.items():
+        own = df.groupBy("ingest_date").agg(F.concat_ws(
+            ":", F.lit(name), F.count(F.lit(1)), F.unix_micros(F.max("_ingest_ts"))).alias("state"))
+        found = own if found is None else found.union(own)
+    rows = (found.filter(F.col("ingest_date").isNotNull()).groupBy("ingest_date")
+            .agg(F.concat_ws(",", F.sort_array(F.collect_list("state"))).alias("state")).collect())
+    return {r.ingest_date: r.state for r in sorted(rows)}
+
+
 def _halt(stage: str, halt_after: str | None) -> None:
     if halt_after == stage:
         raise RefreshHalted(f"stopped after {stage}")
@@ -151,39 +177,45 @@ def refresh(spark: SparkSession, landed: dict[str, DataFrame], lake_root: str,
     ``silver``, ``gold``), or half-way through gold after the fact is written (``gold-fact``).
     """
     lake = Lake(spark, lake_root)
-    all_dates = sorted(dates) if dates is not None else batch_dates(landed)
-    if not all_dates:
+    states = batch_states(landed)
+    if dates is not None:  # named dates are loaded again whatever their state
+        states = {d: f"{states.get(d, '')}@{uuid.uuid4().hex[:8]}" for d in dates}
+    if not states:
         raise ValueError("no landed batches")
-    last = all_dates[-1]
-
-    loaded = lake.done_items("bronze-")
-    pending = [d for d in all_dates if str(d) not in loaded]
+    items = {d: f"{d} {state}" for d, state in states.items()}
+    known = lake.done_items("bronze-")
+    pending = [d for d in items if items[d] not in known]
     if pending:
         for t in SOURCE_TABLES:
-            rows = landed[t].filter(F.col("ingest_date").isin(pending))
-            lake.append_bronze(rows, t)
-        # One journal entry per load, listing the batch dates it covered.
-        lake.mark_done(f"bronze-{pending[0]}-{pending[-1]}", [str(d) for d in pending])
+            lake.load_bronze(landed[t].filter(F.col("ingest_date").isin(pending)), t, pending)
+        for d in pending:
+            lake.mark_done(f"bronze-{d}", [items[d]])
     _halt("bronze", halt_after)
 
-    through = lake.current_tag("silver", "patients")
-    todo = [d for d in all_dates if through is None or str(d) > through]
-    if todo:
-        bronze_p = lake.read_bronze("patients").filter(F.col("ingest_date").isin(todo))
-        updates = cl.clean_patients(bronze_p, per_batch=True)
-        before = lake.read_table("silver", "patients") if through is not None else None
-        new_hist = hist.scd2_apply_batches(before, updates, "ingest_date")
-        lake.replace_table(new_hist, "silver", "patients", tag=str(todo[-1]))
+    loads = lake.done_items("bronze-")
+    now = hashlib.sha256("\n".join(sorted(loads)).encode()).hexdigest()[:16]
+    lake.mark_done(f"loads-{now}", sorted(loads))
+    before = lake.current_tag("silver", "patients")
+    if before != now:
+        applied = lake.done_items(f"loads-{before}") if before else set()
+        new = {x[:10] for x in loads - applied}
+        onward = bool(applied) and applied <= loads and min(new) > max(x[:10] for x in applied)
+        bronze_p = lake.read_bronze("patients")
+        if onward:
+            bronze_p = bronze_p.filter(F.col("ingest_date").cast("string").isin(sorted(new)))
+        history = hist.scd2_apply_batches(lake.read_table("silver", "patients") if onward else None,
+                                          cl.clean_patients(bronze_p, per_batch=True), "ingest_date")
+        lake.replace_table(history, "silver", "patients", tag=now)
     _halt("history", halt_after)
 
-    if not lake.is_done(f"silver-{last}"):
+    if not lake.is_done(f"silver-{now}"):
         build_silver(lake, history=False)
-        lake.mark_done(f"silver-{last}")
+        lake.mark_done(f"silver-{now}")
     _halt("silver", halt_after)
 
-    if not lake.is_done(f"gold-{last}"):
+    if not lake.is_done(f"gold-{now}"):
         build_gold(lake, as_of, halt_after=halt_after)
-        lake.mark_done(f"gold-{last}")
+        lake.mark_done(f"gold-{now}")
     _halt("gold", halt_after)
     return table_sizes(lake)
 

@@ -13,6 +13,8 @@ HDFS and object stores.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+
 def cluster_by_date(df: DataFrame, date_col: str = "ingest_date") -> DataFrame:
     """Rebalance rows by batch date before a date-partitioned write.
 
@@ -127,6 +129,20 @@ class Lake:
          .partitionBy("ingest_date")
          .parquet(self.path("bronze", table)))
 
+    def load_bronze(self, df: DataFrame, table: str, dates: list) -> None:
+        """Load the rows of ``dates``; a date without rows loses the partition it had before.
+
+        That partition gets one file without rows, as a write replaces only partitions it has rows for.
+        """
+        self.append_bronze(df, table)
+        if not self.has_bronze(table):
+            return
+        held = {r[0] for r in df.select("ingest_date").distinct().collect()}
+        for day in dates:
+            path = f"{self.path('bronze', table)}/ingest_date={day}"
+            if day not in held and exists(self.spark, path):
+                df.drop("ingest_date").limit(0).write.mode("overwrite").parquet(path)
+
     def read_bronze(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path("bronze", table))
 
@@ -150,9 +166,3 @@ class Lake:
             return set()
         paths = [f"{journal}/{n}" for n in names]
         return {r.value for r in self.spark.read.text(paths).collect() if r.value}
-
-
-def register_views(tables: dict[str, DataFrame]) -> None:
-    """Expose tables to SQL under their names."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)

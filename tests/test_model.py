@@ -252,13 +252,11 @@ def test_provider_los_outliers_robust_z(spark):
     providers = spark.createDataFrame([(p, f"Dr {p}", "cardio") for p in "ABCDEF"],
                                       "provider_id string, provider_name string, specialty string")
     got = {r.provider_id: r for r in agg.provider_los_outliers(_fact(spark, rows), providers).collect()}
-    assert set(got) == set(means)
+    assert set(got) == {"D"}
     med = statistics.median(means.values())
     mad = statistics.median(abs(v - med) for v in means.values())
-    for p, m in means.items():
-        assert got[p].specialty_median_los == pytest.approx(med)
-        assert got[p].robust_z == pytest.approx((m - med) / (1.4826 * mad))
-    assert [p for p, r in got.items() if r.is_outlier] == ["D"]
+    assert got["D"].specialty_median_los == pytest.approx(med)
+    assert got["D"].robust_z == pytest.approx((means["D"] - med) / (1.4826 * mad))
 
 
 def test_cost_year_on_year_by_quarter_and_day(spark):

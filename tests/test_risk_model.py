@@ -24,7 +24,8 @@ def _stays(spark, n=3000, seed=21):
         cost = None if rnd.random() < 0.05 else 500 + 300 * los
         fact.append((f"e{i}", f"p{i}", "inpatient", start, los, cost, 100.0, 0.5 * (cost or 0),
                      label))
-        pats.append((f"p{i}", age, rnd.choice(["M", "F", None]), 50000.0, False))
+        born = (start - dt.timedelta(days=365.25 * age + 100)).date()
+        pats.append((f"p{i}", born, rnd.choice(["M", "F", None]), 50000.0))
     f = spark.createDataFrame(fact, "encounter_id string, patient_id string, encounter_class string, "
                                     "start_ts timestamp, length_of_stay_days double, "
                                     "total_claim_cost double, base_cost double, "
@@ -32,9 +33,8 @@ def _stays(spark, n=3000, seed=21):
     # An emergency visit that must not be scored.
     f = f.unionByName(spark.createDataFrame(
         [("x", "p0", "emergency", dt.datetime(2020, 1, 1), 0.1, 10.0, 1.0, 1.0, 0)], f.schema))
-    p = spark.createDataFrame(pats, "patient_id string, age bigint, gender string, income double, "
-                                    "is_deceased boolean")
-    return f, p
+    p = spark.createDataFrame(pats, "patient_id string, birth_date date, gender string, income double")
+    return f.withColumn("stop_ts", F.col("start_ts")), p
 
 
 def test_held_out_auc_beats_chance(spark):
