@@ -6,8 +6,9 @@ text. Windows are judged on the input, so the result doesn't depend on any order
 
 Two passes read the texts. The first builds a count-min sketch of all windows. The second takes only
 the windows that the sketch holds to be repeated, keeps the earliest of each inside its task, and
-groups what is left by a 96-bit hash; a window that occurs in every third text so reaches its group
-once per task, not once per text.
+compares the rest across tasks by a 96-bit hash. A window that occurs in every third text so leaves a
+task once, not once per text. Windows travel in runs that share their smallest word hash: equal windows
+share it too, so they meet, and a run of ten costs one row.
 
 Defined cases: a NULL or empty text has no words; a NULL ``doc_id`` counts as smaller than all
 others; rows that share a ``doc_id`` are the same document for the order of windows, and each gets
@@ -21,7 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm import count_min
@@ -37,21 +39,15 @@ from carelake.llm.text_arrays import (
 )
 
 NO_ID = -(1 << 63)
-CANDIDATES = "high long, low int, doc long, text_key int, first int, last int, sure boolean"
+RUNS = "anchor long, doc long, text_key int, first int, last int, hashes binary"
+WINDOW = np.dtype([("high", "<u8"), ("low", "<u4")])
+GATHERED = 64 << 20  # bytes of hashes that are compared at once, full anchors at least
 
 
 def _windows(texts: Texts, found: Words, size: int, seed: int) -> np.ndarray:
     return windows(word_hashes(texts, found, seed), size)
 
 
-def _runs(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First and last index of each stretch in which the rows of ``order`` (text, word) go on by one."""
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(order[:, 0]) != 0) | (np.diff(order[:, 1]) != 1)
-    first = np.flatnonzero(new)
-    return first, np.append(first[1:], len(order)) - 1
-
-
 def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
     """Stretches ``first..last`` of windows that start earlier elsewhere, as lists per document."""
     spark = documents.sparkSession
@@ -74,60 +70,119 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
             for texts in slices(batch["text"]):
                 found = words(texts)
                 at = whole_windows(found, size)
-                high = _windows(texts, found, size, 1)[at]
+                hashes = word_hashes(texts, found, 1)
+                high = windows(hashes, size)[at]
                 maybe = count_min.maybe_repeated(high, shared.value, width)
                 if not maybe.any():
                     continue
                 at, high = at[maybe], high[maybe]
-                low = _windows(texts, found, size, 2)[at] >> np.uint64(33)
                 text = np.searchsorted(found.of_text, at, "right") - 1
-                part = np.empty(len(at), [("high", "i8"), ("doc", "i8"), ("text_key", "i4"),
-                                          ("low", "i4"), ("first", "i4")])
-                part["high"], part["low"] = high.view(np.int64), low
+                part = np.empty(len(at), PLACED)
+                part["high"], part["low"] = high, _windows(texts, found, size, 2)[at] >> np.uint64(32)
                 part["doc"], part["text_key"] = ids[texts.first + text], keys[texts.first + text]
                 part["first"] = at - found.of_text[text]
+                part["anchor"] = _least(hashes, size)[at].view(np.int64)
                 parts.append(part)
-        if not parts:
-            return
-        rows = np.concatenate(parts)
-        parts.clear()
-        rows = rows[np.lexsort((rows["first"], rows["doc"], rows["low"], rows["high"]))]
-        same = (rows["high"][1:] == rows["high"][:-1]) & (rows["low"][1:] == rows["low"][:-1])
-        group = np.cumsum(np.concatenate([[True], ~same])) - 1
-        head = np.flatnonzero(np.concatenate([[True], ~same]))[group]
-        later = (rows["doc"] != rows["doc"][head]) | (rows["first"] != rows["first"][head])
-        # One row stands for all equal positions: repeated rows of one text.
-        # In the order of texts their ids repeat, which shuffle files store in little room.
-        open_ = np.sort(rows[~later], order=("doc", "text_key", "first"))
-        yield from _batches(open_, open_["first"], open_["first"], False)
-        sure = np.sort(rows[later], order=("doc", "text_key", "first"))
-        if len(sure):
-            text = np.cumsum(np.concatenate([[True], (np.diff(sure["doc"]) != 0)
-                                             | (np.diff(sure["text_key"]) != 0)]))
-            first, last = _runs(np.stack([text, sure["first"]], axis=1))
-            yield from _batches(sure[first], sure["first"][first], sure["first"][last], True)
-
-    order = F.struct("doc", "first")
-    group = Window.partitionBy("high", "low", "sure", F.when(F.col("sure"), order))
-    keyed = _keyed(documents)
-    return (keyed.mapInArrow(candidates, CANDIDATES)
-            .withColumn("earliest", F.min(order).over(group))
-            .where(F.col("sure") | (order > F.col("earliest")))
+        if parts:
+            rows = np.concatenate(parts)
+            parts.clear()
+            later = _starts_earlier(rows)
+            yield from _runs(rows[~later], True)
+            yield from _runs(rows[later], False)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        waiting = 0
+        for batch in batches:
+            known = batch.filter(pc.is_null(batch["hashes"]))
+            if known.num_rows:
+                yield known
+            open_ = batch.filter(pc.is_valid(batch["hashes"]))
+            if not open_.num_rows:
+                continue
+            held.append(open_)
+            waiting += open_.nbytes
+            if waiting > GATHERED:  # rows come in the order of anchors; the last may go on
+                table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                anchors = table["anchor"].to_numpy()
+                full = int(np.flatnonzero(anchors == anchors[-1])[0])
+                if full:
+                    yield from _repeated_runs(table.slice(0, full))
+                    held, waiting = [table.slice(full)], table.slice(full).nbytes
+        for rest in pa.Table.from_batches(held).combine_chunks().to_batches() if held else []:
+            yield from _repeated_runs(rest)
+
+    return (_keyed(documents).mapInArrow(candidates, RUNS)
+            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, RUNS)
             .groupBy("doc", "text_key")
             .agg(F.collect_list(F.col("first").cast("long") * F.lit(1 << 32) + F.col("last"))
                  .alias("runs")))
 
 
-def _batches(rows: np.ndarray, first: np.ndarray, last: np.ndarray,
-             sure: bool) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(rows), 100_000):
-        own = slice(at, at + 100_000)
-        part = rows[own]
+PLACED = np.dtype([("high", "<u8"), ("low", "<u4"), ("doc", "i8"), ("text_key", "i4"), ("first", "i4"),
+                   ("anchor", "i8")])
+
+
+def _least(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The smallest value of every ``size`` consecutive ones."""
+    width = 1
+    while 2 * width <= size:
+        hashes = np.minimum(hashes[:-width], hashes[width:])
+        width *= 2
+    return np.minimum(hashes[:len(hashes) - size + width], hashes[size - width:])
+
+
+def _starts_earlier(rows: np.ndarray) -> np.ndarray:
+    """True for windows that also start at an earlier place among ``rows``."""
+    order = np.lexsort((rows["first"], rows["doc"], rows["low"], rows["high"]))
+    high, low = rows["high"][order], rows["low"][order]
+    new = np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    later = np.empty(len(rows), bool)
+    later[order] = ((rows["doc"][order] != rows["doc"][head])
+                    | (rows["first"][order] != rows["first"][head]))
+    return later
+
+
+def _runs(rows: np.ndarray, with_hashes: bool) -> Iterator[pa.RecordBatch]:
+    """Consecutive windows of a text as one row; with hashes, only those that share their anchor."""
+    rows = rows[np.lexsort((rows["first"], rows["text_key"], rows["doc"]))]
+    if not len(rows):
+        return
+    new = np.ones(len(rows), bool)
+    new[1:] = ((np.diff(rows["doc"]) != 0) | (np.diff(rows["text_key"]) != 0) | (np.diff(rows["first"]) != 1))
+    if with_hashes:
+        new[1:] |= np.diff(rows["anchor"]) != 0
+    starts = np.flatnonzero(new)
+    ends = np.append(starts[1:], len(rows))
+    hashes = np.empty(len(rows), WINDOW)
+    hashes["high"], hashes["low"] = rows["high"], rows["low"]
+    for at in range(0, len(starts), 50_000):
+        a, b = starts[at:at + 50_000], ends[at:at + 50_000]
+        if with_hashes:
+            bounds = np.append(a, b[-1]) - a[0]
+            packed = pa.Array.from_buffers(pa.binary(), len(a), [
+                None, pa.py_buffer((bounds * WINDOW.itemsize).astype(np.int32).tobytes()),
+                pa.py_buffer(hashes[a[0]:b[-1]].tobytes())])
+        else:
+            packed = pa.nulls(len(a), pa.binary())
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(np.ascontiguousarray(part[c])) for c in ("high", "low", "doc", "text_key")),
-             pa.array(np.ascontiguousarray(first[own])), pa.array(np.ascontiguousarray(last[own])),
-             pa.array(np.full(len(part), sure))],
-            ["high", "low", "doc", "text_key", "first", "last", "sure"])
+            [*(pa.array(np.ascontiguousarray(rows[c][a])) for c in ("anchor", "doc", "text_key", "first")),
+             pa.array(np.ascontiguousarray(rows["first"][b - 1])), packed],
+            ["anchor", "doc", "text_key", "first", "last", "hashes"])
+
+
+def _repeated_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Runs of those windows in ``batch`` that also start earlier, compared over all of its rows."""
+    first = batch["first"].to_numpy()
+    sizes = batch["last"].to_numpy() - first + 1
+    hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), WINDOW)
+    rows = np.empty(len(hashes), PLACED)
+    rows["high"], rows["low"] = hashes["high"], hashes["low"]
+    for column in ("anchor", "doc", "text_key"):
+        rows[column] = np.repeat(batch[column].to_numpy(), sizes)
+    rows["first"] = np.arange(len(rows)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    yield from _runs(rows[_starts_earlier(rows)], False)
 
 
 def _keyed(documents: DataFrame) -> DataFrame:
