@@ -55,7 +55,7 @@ def unpack(packed: bytes) -> np.ndarray:
 
 
 def repeated_cells(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]],
-                   width: int) -> np.ndarray:
+                   width: int) -> bytes:
     """Bits of the counters that reach two over all of ``rows``; ``values_of`` hashes a batch."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,11 +108,12 @@ def repeated_cells(rows: DataFrame, values_of: Callable[[pa.RecordBatch], Iterat
     bits = np.zeros(ROWS * width // 8, np.uint8)
     for chunk, part in merged.toLocalIterator(prefetchPartitions=False):
         bits[chunk * (CHUNK // 8):(chunk + 1) * (CHUNK // 8)] = np.frombuffer(part, np.uint8)
-    return bits
+    return bits.tobytes()  # a worker loads bytes with a single copy, an array with two
 
 
-def maybe_repeated(values: np.ndarray, bits: np.ndarray, width: int) -> np.ndarray:
+def maybe_repeated(values: np.ndarray, shared: bytes, width: int) -> np.ndarray:
     """False only for values that occur once in the table that the sketch was built over."""
+    bits = np.frombuffer(shared, np.uint8)
     found = np.ones(len(values), bool)
     for own in cells(values, width):
         found &= (bits[own >> np.uint32(3)] >> (7 - (own & np.uint32(7))).astype(np.uint8) & 1) > 0
