@@ -28,6 +28,7 @@ from carelake.llm import (
     text_rules,
     toxicity,
 )
+from carelake.llm.signature_tree import may_link, signature, signature_bits
 from carelake.llm.text_arrays import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -105,6 +106,25 @@ def test_linked_groups_match_brute_force(documents, size, percent):
         (i, len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_bitmaps_keep_every_set_that_links(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in [1, 3, 12, 60, 1500] * 12:
+        own = rng.integers(0, 1 << 62, size, dtype=np.uint64)
+        changed = own.copy()
+        changed[:int(rng.integers(0, size // 3 + 1))] = rng.integers(0, 1 << 62)
+        sets += [np.unique(own), np.unique(changed)]
+    of = rng.integers(0, 40, len(sets))
+    widest = signature_bits(max(map(len, sets)))
+    bitmap = np.frombuffer(b"".join(signature(s, widest) for s in sets), np.uint64).reshape(len(sets), -1)
+    found = may_link(bitmap, np.array([len(s) for s in sets]), of, percent)
+    linked = {i for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and of[a] != of[b]
+              and 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y)) for i in (a, b)}
+    assert linked and linked <= set(np.flatnonzero(found).tolist())
+    assert found.sum() < len(sets)
+
+
 def test_byte_pairs_agree_with_a_reference_encoder_and_round_trip(spark, documents):
     tiktoken = pytest.importorskip("tiktoken")
     if "TOKENIZER_DIR" not in os.environ:
