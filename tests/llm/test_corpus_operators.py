@@ -118,7 +118,8 @@ def test_bitmaps_keep_every_set_that_links(percent):
     of = rng.integers(0, 40, len(sets))
     widest = signature_bits(max(map(len, sets)))
     bitmap = np.frombuffer(b"".join(signature(s, widest) for s in sets), np.uint64).reshape(len(sets), -1)
-    found = may_link(bitmap, np.array([len(s) for s in sets]), of, percent)
+    sizes = np.array([len(s) for s in sets])
+    found = may_link(bitmap, sizes, sizes, of, percent)
     linked = {i for a, x in enumerate(sets) for b, y in enumerate(sets) if a < b and of[a] != of[b]
               and 100 * len(np.intersect1d(x, y)) >= percent * len(np.union1d(x, y)) for i in (a, b)}
     assert linked and linked <= set(np.flatnonzero(found).tolist())
