@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEARN_PAGES = 2_000  # labelled pages that the scores are learned from at most
+DRAWN = 4  # pages looked at for each of those, as not all are labelled
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)"
                    r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|([^<]+|<)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -168,9 +169,13 @@ def main_text(page: str | None, scores: Scores) -> str:
 
 def extract(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id, url, text, n_chars``."""
-    marked = pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    # Only pages with the smallest hashes can be chosen, so tasks needn't send others to the driver.
+    share = min(1.0, DRAWN * LEARN_PAGES / max(1, pages.count()))
+    place = F.xxhash64("page_id")
+    marked = (pages.where(place / F.lit(2.0 ** 64) + 0.5 <= share)
+              .where(F.col("html").rlike("(?i)<(article|main)[ >]")))
     learned = learn_scores([r["html"] for r in marked.select("page_id", "html").orderBy(
-        F.xxhash64("page_id"), "page_id", F.xxhash64("html")).limit(LEARN_PAGES).collect()])
+        place, "page_id", F.xxhash64("html")).limit(LEARN_PAGES).collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
