@@ -7,8 +7,9 @@ text. Windows are judged on the input, so the result doesn't depend on any order
 Two passes read the texts. The first builds a count-min sketch of all windows. The second takes only
 the windows that the sketch holds to be repeated, keeps the earliest of each inside its task, and
 compares the rest across tasks by a 96-bit hash. A window that occurs in every third text so leaves a
-task once, not once per text. Windows travel in runs that share their smallest word hash: equal windows
-share it too, so they meet, and a run of ten costs one row.
+task once, not once per text. Windows travel in runs that share an anchor, the smallest hash of the
+eight-word phrases inside: equal windows share it too, so they meet, and a run of seven costs one row.
+A phrase is far rarer than a word, so a common word doesn't bring a large part of all windows together.
 
 Defined cases: a NULL or empty text has no words; a NULL ``doc_id`` counts as smaller than all
 others; rows that share a ``doc_id`` are the same document for the order of windows, and each gets
@@ -42,6 +43,7 @@ NO_ID = -(1 << 63)
 RUNS = "anchor long, doc long, text_key int, first int, last int, hashes binary"
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u4")])
 GATHERED = 64 << 20  # bytes of hashes that are compared at once, full anchors at least
+PHRASE = 8  # words that windows with one anchor share, at most half a window
 
 
 def _windows(texts: Texts, found: Words, size: int, seed: int) -> np.ndarray:
@@ -81,7 +83,7 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
                 part["high"], part["low"] = high, _windows(texts, found, size, 2)[at] >> np.uint64(32)
                 part["doc"], part["text_key"] = ids[texts.first + text], keys[texts.first + text]
                 part["first"] = at - found.of_text[text]
-                part["anchor"] = _least(hashes, size)[at].view(np.int64)
+                part["anchor"] = _anchors(hashes, size)[at].view(np.int64)
                 parts.append(part)
         if parts:
             rows = np.concatenate(parts)
@@ -90,30 +92,8 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
             yield from _runs(rows[~later], True)
             yield from _runs(rows[later], False)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        waiting = 0
-        for batch in batches:
-            known = batch.filter(pc.is_null(batch["hashes"]))
-            if known.num_rows:
-                yield known
-            open_ = batch.filter(pc.is_valid(batch["hashes"]))
-            if not open_.num_rows:
-                continue
-            held.append(open_)
-            waiting += open_.nbytes
-            if waiting > GATHERED:  # rows come in the order of anchors; the last may go on
-                table = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-                anchors = table["anchor"].to_numpy()
-                full = int(np.flatnonzero(anchors == anchors[-1])[0])
-                if full:
-                    yield from _repeated_runs(table.slice(0, full))
-                    held, waiting = [table.slice(full)], table.slice(full).nbytes
-        for rest in pa.Table.from_batches(held).combine_chunks().to_batches() if held else []:
-            yield from _repeated_runs(rest)
-
     return (_keyed(documents).mapInArrow(candidates, RUNS)
-            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, RUNS)
+            .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, RUNS)
             .groupBy("doc", "text_key")
             .agg(F.collect_list(F.col("first").cast("long") * F.lit(1 << 32) + F.col("last"))
                  .alias("runs")))
@@ -123,6 +103,12 @@ PLACED = np.dtype([("high", "<u8"), ("low", "<u4"), ("doc", "i8"), ("text_key",
                    ("anchor", "i8")])
 
 
+def _anchors(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The smallest phrase hash inside every window of ``size`` words."""
+    phrase = max(1, min(PHRASE, size // 2))
+    return _least(windows(hashes, phrase), size - phrase + 1)
+
+
 def _least(hashes: np.ndarray, size: int) -> np.ndarray:
     """The smallest value of every ``size`` consecutive ones."""
     width = 1
@@ -172,15 +158,38 @@ def _runs(rows: np.ndarray, with_hashes: bool) -> Iterator[pa.RecordBatch]:
             ["anchor", "doc", "text_key", "first", "last", "hashes"])
 
 
-def _repeated_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Runs of those windows in ``batch`` that also start earlier, compared over all of its rows."""
-    first = batch["first"].to_numpy()
-    sizes = batch["last"].to_numpy() - first + 1
-    hashes = np.frombuffer(b"".join(batch["hashes"].to_pylist()), WINDOW)
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that start earlier elsewhere; ``batches`` come in the order of anchors."""
+    held: list[pa.RecordBatch] = []
+    waiting = 0
+    for batch in batches:
+        known = batch.filter(pc.is_null(batch["hashes"]))
+        if known.num_rows:
+            yield known
+        open_ = batch.filter(pc.is_valid(batch["hashes"]))
+        if not open_.num_rows:
+            continue
+        if waiting > GATHERED:
+            anchors = open_["anchor"].to_numpy()
+            same = int(np.searchsorted(anchors, held[-1]["anchor"][-1].as_py(), "right"))
+            if same < len(anchors):  # the last anchor held ends here
+                yield from _repeated_runs(pa.Table.from_batches([*held, open_.slice(0, same)]))
+                held, waiting, open_ = [], 0, open_.slice(same)
+        held.append(open_)
+        waiting += open_.nbytes
+    if held:
+        yield from _repeated_runs(pa.Table.from_batches(held))
+
+
+def _repeated_runs(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Runs of those windows in ``table`` that also start earlier, compared over all of its rows."""
+    first = table["first"].to_numpy()
+    sizes = table["last"].to_numpy() - first + 1
+    hashes = np.frombuffer(b"".join(table["hashes"].to_pylist()), WINDOW)
     rows = np.empty(len(hashes), PLACED)
     rows["high"], rows["low"] = hashes["high"], hashes["low"]
     for column in ("anchor", "doc", "text_key"):
-        rows[column] = np.repeat(batch[column].to_numpy(), sizes)
+        rows[column] = np.repeat(table[column].to_numpy(), sizes)
     rows["first"] = np.arange(len(rows)) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
     yield from _runs(rows[_starts_earlier(rows)], False)
 

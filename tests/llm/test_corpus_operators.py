@@ -69,6 +69,26 @@ def test_repeated_windows_match_brute_force(documents):
         assert (row.n_removed, row.kept_sha256) == (sum(gone), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_a_common_word_does_not_gather_windows():
+    rng = np.random.default_rng(6)
+    vocabulary = rng.integers(0, 1 << 63, 5000, dtype=np.uint64)
+    hashes = rng.choice(vocabulary, 200_000)
+    hashes[::10] = vocabulary.min()  # every window has this word, whose hash is the smallest
+    counts = np.unique(substrings._anchors(hashes, 20), return_counts=True)[1]
+    assert counts.sum() == len(hashes) - 19 and counts.max() < 0.001 * len(hashes)
+
+
+def test_windows_of_one_anchor_are_compared_across_batches(monkeypatch):
+    monkeypatch.setattr(substrings, "GATHERED", 100)
+    rows = np.zeros(900, substrings.PLACED)
+    rows["doc"] = np.arange(900)
+    rows["anchor"] = np.repeat([-5, 3, 8], [100, 700, 100])
+    rows["high"] = rows["anchor"] + np.where(np.arange(900) % 350 == 149, 1000, 2000 + np.arange(900))
+    batch, = substrings._runs(rows, True)
+    found = substrings._compare(batch.slice(at, 40) for at in range(0, 900, 40))
+    assert [doc for part in found for doc in part["doc"].to_pylist()] == [499]
+
+
 def test_one_row_of_each_text_stays(documents):
     lower = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
     rows = documents.collect()
