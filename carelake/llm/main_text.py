@@ -5,7 +5,9 @@ the stretch with the highest sum. The scores are log-odds learned from labelled
 mark their main text with an ``article`` or ``main`` element. Sections are the elements around a word
 that HTML gives a meaning (``nav``, ``footer``, ...) or that carry a class or id. A section that no
 labelled page has scores by the well-known names for page furniture, or else as the one around it.
-Furniture inside the stretch is left out of the text.
+Furniture inside the stretch is left out of the text. The html and body elements hold the whole page, so
+their class and id say nothing about a part of it; what was learned of words directly in them holds only
+beside marked main text.
 
 Blocks are joined by one line feed, white space in a block becomes one space, and character
 references are decoded once.
@@ -48,9 +50,19 @@ FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "aside", "banner
              "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
              "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
              "toolbar", "widget"}
+WHOLE = {"html", "body"}  # elements that hold the main text, whatever their class and id
 PAGE_ONLY = {"header"}  # furniture of the page, but part of an article that holds it
 
 
+def _element(section: str) -> str:
+    return section.split(" ", 1)[0]
+
+
+def _names(section: str) -> set[str]:
+    """Names that tell what part of a page a section is."""
+    return set() if _element(section) in WHOLE else set(re.split(r"[^a-z]+", section))
+
+
 class Scores:
     """Log-odds of a word per section, and what a tag costs."""
 
@@ -60,7 +72,7 @@ class Scores:
     def of(self, section: str, around: float) -> float:
         if section in self.sections:
             return self.sections[section]
-        names = set(re.split(r"[^a-z]+", section))
+        names = _names(section)
         if names & FURNITURE or (names & PAGE_ONLY and around <= 1):
             return -4.0
         if names & MAIN:
@@ -115,11 +127,11 @@ def learn_scores(pages: list[str]) -> Scores:
     tags = [0, 0]
     for page in pages:
         for kind, value, path in read_page(page):
-            main = any(s.split(" ", 1)[0] in MAIN for s in path)
+            main = any(_element(s) in MAIN for s in path)
             if kind != "text":
                 tags[main] += 1
             elif path:
-                furniture = any(set(re.split(r"[^a-z]+", s)) & FURNITURE for s in path)
+                furniture = any(_names(s) & FURNITURE for s in path)
                 (inside if main and not furniture else outside)[path[-1]] += len(value.split())
     both = {s for s in inside | outside if inside[s] + outside[s] >= 20}
     sections = {s: float(np.clip(np.log((inside[s] + 1) / (outside[s] + 1)), -4, 4)) for s in both}
@@ -129,14 +141,18 @@ def learn_scores(pages: list[str]) -> Scores:
 def main_text(page: str | None, scores: Scores) -> str:
     if not page:
         return ""
+    tokens = list(read_page(page))
+    marked = any(_element(s) in MAIN for path in {path for _, _, path in tokens} for s in path)
     known: dict[tuple[str, ...], float] = {(): 1.0}
 
     def score(path: tuple[str, ...]) -> float:
         if path not in known:
             around = score(path[:-1])
-            own = scores.of(path[-1], around)
+            element = _element(path[-1])
+            own = around if element in WHOLE and not marked else scores.of(path[-1], around)
             # Furniture stays furniture, whatever lies inside it, but for a main element.
-            known[path] = own if around > 0 or path[-1].split(" ", 1)[0] in MAIN else min(own, around)
+            free = around > 0 or element in MAIN or _element(path[-2]) in WHOLE
+            known[path] = own if free else min(own, around)
         return known[path]
 
     def gain(path: tuple[str, ...]) -> float:
@@ -144,7 +160,6 @@ def main_text(page: str | None, scores: Scores) -> str:
         own = score(path)
         return 0.0 if own < 0 and any(score(path[:i]) > 1 for i in range(1, len(path))) else own
 
-    tokens = list(read_page(page))
     best, total, start, region = 0.0, 0.0, 0, (0, 0)
     for place, (kind, value, path) in enumerate(tokens):
         total += gain(path) * len(value.split()) if kind == "text" else scores.tag

@@ -242,6 +242,17 @@ def test_main_text(spark):
     assert (found[2].text, found[3].text, found[4].text) == ("", "", "only text")
 
 
+def test_the_body_of_a_page_is_not_furniture():
+    text = "Some words of the page. " * 10
+    labelled = f"<body class='has-sidebar'>{'Skip to the text. ' * 9}<article><p>{text}</p></article></body>"
+    plain = labelled.replace(" class='has-sidebar'", "")
+    for scores in (main_text.learn_scores(pages) for pages in ([], [labelled] * 9, [plain] * 9)):
+        for body in ("<body>", "<body class='has-sidebar'>", "<html id='menu'><body class='no-sidebar'>"):
+            page = f"{body}<nav>Menu</nav><div class='text'><p>{text}</p></div><p>{text}</p><footer>Terms</footer>"
+            assert main_text.main_text(page, scores) == f"{text.strip()}\n{text.strip()}"
+            assert main_text.main_text(f"{body}<article>{text}</article>", scores) == text.strip()
+
+
 @pytest.mark.parametrize("operator", [
     substrings.remove_repeats, exact_copies.exact_copies, near_copies.near_copies,
     lambda d: toxicity.score_texts(d, d.select("doc_id", F.lit(1).alias("label"))),
