@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEARN_PAGES = 2_000  # labelled pages that the scores are learned from at most
-DRAWN = 4  # pages looked at for each of those, as not all are labelled
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)"
                    r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|([^<]+|<)", re.S)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -182,15 +181,24 @@ def main_text(page: str | None, scores: Scores) -> str:
     return "\n".join([b for b in clean if b])
 
 
+def labelled_pages(pages: DataFrame, limit: int = LEARN_PAGES) -> DataFrame:
+    """``html`` of the pages with the smallest id hashes among all that mark their main text.
+
+    They are chosen by id alone, so that tasks only pass on the html of pages that are used.
+    """
+    content = F.xxhash64("html")
+    chosen = (pages.where(F.col("html").rlike("(?i)<(article|main)[ >]"))
+              .select(F.col("page_id").alias("id_"), content.alias("content_"))
+              .orderBy(F.xxhash64("id_"), "id_", "content_").limit(limit))
+    return (pages.select("page_id", content.alias("content"), "html")
+            .join(F.broadcast(chosen), F.col("page_id").eqNullSafe(F.col("id_"))
+                  & (F.col("content") == F.col("content_")), "left_semi")
+            .dropDuplicates(["page_id", "content"]).select("html"))
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """Per page: ``page_id, url, text, n_chars``."""
-    # Only pages with the smallest hashes can be chosen, so tasks needn't send others to the driver.
-    share = min(1.0, DRAWN * LEARN_PAGES / max(1, pages.count()))
-    place = F.xxhash64("page_id")
-    marked = (pages.where(place / F.lit(2.0 ** 64) + 0.5 <= share)
-              .where(F.col("html").rlike("(?i)<(article|main)[ >]")))
-    learned = learn_scores([r["html"] for r in marked.select("page_id", "html").orderBy(
-        place, "page_id", F.xxhash64("html")).limit(LEARN_PAGES).collect()])
+    learned = learn_scores([r["html"] for r in labelled_pages(pages).collect()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

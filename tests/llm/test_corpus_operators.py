@@ -253,6 +253,14 @@ def test_the_body_of_a_page_is_not_furniture():
             assert main_text.main_text(f"{body}<article>{text}</article>", scores) == text.strip()
 
 
+def test_rare_labelled_pages_are_all_found(spark):
+    html = F.when(F.col("id") % 1000 == 7, F.concat(F.lit("<article>"), "id")).otherwise("<p>text")
+    pages = spark.range(20_000).select(F.col("id").alias("page_id"), html.alias("html"))
+    found = {r.html for r in main_text.labelled_pages(pages.union(pages)).collect()}
+    assert found == {f"<article>{i}" for i in range(7, 20_000, 1000)}
+    assert main_text.labelled_pages(pages, 5).count() == 5
+
+
 @pytest.mark.parametrize("operator", [
     substrings.remove_repeats, exact_copies.exact_copies, near_copies.near_copies,
     lambda d: toxicity.score_texts(d, d.select("doc_id", F.lit(1).alias("label"))),
