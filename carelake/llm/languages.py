@@ -25,18 +25,19 @@ PER_LANGUAGE = 500  # sample texts of each language
 TYPICAL = 4_000  # n-grams of each size that a language enters at most
 CELLS = 1 << 19
 PROBES = 2
-LANGUAGES = 64  # bits of a cell
+WORD = 64  # a cell has as many words of so many bits as the languages need
 
 
 class LanguageFilter:
     def __init__(self, names: list[str], grams: list[np.ndarray]):
         """``grams`` has the 32-bit n-gram hashes that each language enters."""
         self.names = names
-        self.cells = np.zeros(CELLS, np.uint64)
-        for bit, own in enumerate(grams):
+        self.cells = np.zeros((-(-len(names) // WORD), CELLS), np.uint64)
+        for language, own in enumerate(grams):
             for cell in self._places(own):
-                self.cells[cell] |= np.uint64(1 << bit)
-        filled = [np.mean(self.cells >> np.uint64(bit) & np.uint64(1)) for bit in range(len(names))]
+                self.cells[language // WORD, cell] |= np.uint64(1 << language % WORD)
+        filled = [np.mean(self.cells[k // WORD] >> np.uint64(k % WORD) & np.uint64(1))
+                  for k in range(len(names))]
         self.false = np.array(filled) ** PROBES
 
     @staticmethod
@@ -51,12 +52,13 @@ class LanguageFilter:
         total = len(SIZES) * np.diff(texts.offsets)
         for grams in _grams(texts):
             first, *more = self._places(grams)
-            masks = self.cells[first]
-            for place in more:
-                masks &= self.cells[place]
-            for bit in range(len(self.names)):
-                hits = (masks >> np.uint64(bit) & np.uint64(1)).astype(np.int64)
-                found[bit] += np.add.reduceat(hits, texts.offsets[:-1])
+            for word, cells in enumerate(self.cells):
+                masks = cells[first]
+                for place in more:
+                    masks &= cells[place]
+                for bit, language in enumerate(range(word * WORD, min((word + 1) * WORD, len(self.names)))):
+                    hits = (masks >> np.uint64(bit) & np.uint64(1)).astype(np.int64)
+                    found[language] += np.add.reduceat(hits, texts.offsets[:-1])
         expected = self.false[:, None] * total
         return np.maximum(found - expected, 0) / (1 - self.false[:, None]) / total, has_letters(texts)
 
@@ -81,8 +83,6 @@ def learn(languages: list[str], texts: list[str]) -> LanguageFilter | None:
     names, of = np.unique(np.array(languages, object).astype(str), return_inverse=True)
     if not len(names):
         return None
-    if len(names) > LANGUAGES:
-        raise ValueError(f"at most {LANGUAGES} languages fit a cell, found {len(names)}")
     per_size: list[list[np.ndarray]] = [[] for _ in SIZES]
     for part in slices(pa.array(texts, pa.string())):
         row = np.repeat(np.arange(len(part)), np.diff(part.offsets)).astype(np.uint64)

@@ -221,6 +221,19 @@ def test_languages_and_mixing(spark):
     assert mixed.select("doc_id").distinct().count() == rows.count()
 
 
+def test_more_languages_than_bits_of_a_word():
+    rng = random.Random(8)
+    stems = {f"l{k:03}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(4)) for _ in range(6)]
+             for k in range(150)}
+
+    def text(language):
+        return " ".join(rng.choice(stems[language]) + rng.choice(stems[language]) for _ in range(30))
+
+    model = languages.learn([k for k in stems for _ in range(5)], [text(k) for k in stems for _ in range(5)])
+    known = np.concatenate([model.known(p)[0] for p in slices(pa.array([text(k) for k in stems]))], axis=1)
+    assert [model.names[i] for i in known.argmax(axis=0)] == list(stems)
+
+
 def test_good_texts_are_learned_without_bad_ones(spark):
     good = [" ".join(f"w{i}x{j}" for j in range(60 + i)) for i in range(60)]
     junk = [" ".join(f"W{i}#{j}$$%" for j in range(60 + i)) for i in range(30)]
