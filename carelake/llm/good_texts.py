@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.llm.tables import labelled_sample
+from carelake.llm.tables import sample
 from carelake.llm.text_arrays import slices
 from carelake.llm.text_rules import rule_counts, rule_shares
 
@@ -81,9 +81,8 @@ def fit(documents: DataFrame, labels: DataFrame) -> GoodTexts | None:
     prior, many = labels.agg(F.avg((F.col("label") == 1).cast("double")), F.count("label")).first()
     if not many or not prior:
         return None
-    everything = documents.select("doc_id", F.lit(-1).alias("label"))
-    drawn = [labelled_sample(documents, chosen, limit).toPandas()["text"].tolist() for chosen, limit in
-             ((labels.where("label = 1"), GOOD_TEXTS), (everything, UNLABELLED_TEXTS))]
+    drawn = [sample(documents, ids, limit).toPandas()["text"].tolist() for ids, limit in
+             ((labels.where("label = 1"), GOOD_TEXTS), (documents, UNLABELLED_TEXTS))]
     good, unlabelled = (np.concatenate([features(part) for part in slices(pa.array(x, pa.string()))])
                         for x in drawn)
     return GoodTexts(good, unlabelled, prior)

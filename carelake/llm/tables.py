@@ -43,5 +43,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int) ->
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (labels.where("label is not null and doc_id is not null").select("doc_id", "label")
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_label).drop("n"))
+    return _texts_of(documents, chosen).select("label", "text")
+
+
+def sample(documents: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
+    """``text`` of at most ``limit`` rows of ``ids``, chosen by a hash of their ``doc_id``.
+
+    Every task passes on its first ``limit`` ids only; a window over one label sends all of them to
+    one task when the limit is above a thousand.
+    """
+    chosen = (ids.where("doc_id is not null").select("doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
+    return _texts_of(documents, chosen).select("text")
+
+
+def _texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     return (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").select("label", "text"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text"))

@@ -29,6 +29,7 @@ from carelake.llm import (
     toxicity,
 )
 from carelake.llm.signature_tree import may_link, signature, signature_bits
+from carelake.llm.tables import labelled_sample, sample
 from carelake.llm.text_arrays import slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -243,6 +244,17 @@ def test_good_texts_are_learned_without_bad_ones(spark):
     assert np.mean([found[i] == (i < 60) for i in range(1, 90, 2)]) > 0.95
 
 
+def test_large_samples_are_cut_in_each_task(spark, monkeypatch):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    drawn = []
+    monkeypatch.setattr(good_texts, "sample", lambda *a: drawn.append(sample(*a)) or drawn[-1])
+    good_texts.fit(rows, rows.select("doc_id", (F.col("doc_id") % 2).alias("label")))
+    plans = [d._jdf.queryExecution().executedPlan().toString() for d in drawn]
+    assert len(plans) == 2 and all("TakeOrderedAndProject" in p and "Window" not in p for p in plans)
+    same = labelled_sample(rows, rows.select("doc_id", F.lit(1).alias("label")), 2000)
+    assert [r.text for r in sample(rows, rows, 2000).collect()] == [r.text for r in same.collect()]
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Menu one</a></nav><article><h1>A title</h1>"
             "<p>First <b>bold</b> words\n here &amp;lt; fine.</p><form>Your name</form>"
