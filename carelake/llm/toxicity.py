@@ -2,7 +2,8 @@
 
 A word's vector is the mean of the vectors of its character n-grams, so a misspelling shares most of
 its vector with the word it hides. The vectors of a passage of a few words are averaged and go into a
-linear softmax; a text is as toxic as its most toxic passage, however long the rest is. Training
+linear softmax; a text is as toxic as its most toxic passage, however long the rest is. A passage starts
+at every word, so it doesn't matter where in a text a phrase begins. Training
 softens that maximum, which tells it which passages of a text carry the label.
 
 The model is linear after the average, so scoring needs one number per n-gram.
@@ -30,14 +31,14 @@ PER_LABEL = 700  # labelled texts of each kind that training uses at most
 STEPS = 50
 
 
-def _passages(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray]:
-    """Lower-cased bytes after one space, words, first word of each passage, passages per text."""
+def _passages(texts: Texts) -> tuple[np.ndarray, Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased bytes after one space, words, first word and length of each passage, passages per text."""
     data = np.concatenate([[np.uint8(0x20)], texts.lowered().data])
     data[(data >= 0x09) & (data <= 0x0D)] = 0x20
     found = words(Texts(data, np.append(0, texts.offsets[1:] + 1), texts.first))
-    counts = -(-found.counts() // PASSAGE)
-    begin = np.repeat(found.of_text[:-1] - PASSAGE * (np.cumsum(counts) - counts), counts)
-    return data, found, begin + PASSAGE * np.arange(counts.sum()), counts
+    counts = np.maximum(found.counts() - PASSAGE + 1, found.counts() > 0)  # a shorter text is one passage
+    begin = np.arange(counts.sum()) + np.repeat(found.of_text[:-1] - np.cumsum(counts) + counts, counts)
+    return data, found, begin, np.minimum(PASSAGE, np.repeat(found.counts(), counts)), counts
 
 
 def _word_grams(found: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -53,7 +54,7 @@ class Toxicity:
         self.weights, self.bias = weights.astype(np.float32), bias
 
     def logits(self, texts: Texts) -> np.ndarray:
-        data, found, begin, counts = _passages(texts)
+        data, found, begin, sizes, counts = _passages(texts)
         total, grams = np.zeros(len(found)), np.zeros(len(found))
         for size, start, stop in _word_grams(found):
             running = np.concatenate([[0.0], np.cumsum(self.weights[byte_grams(data, size, BITS)],
@@ -62,8 +63,12 @@ class Toxicity:
             grams += stop - start
         logits = np.zeros(len(texts))
         if len(begin):
-            lengths = np.diff(np.append(begin, len(found)))
-            passage = np.add.reduceat(total / np.maximum(grams, 1), begin) / np.maximum(lengths, PASSAGE)
+            word = total / np.maximum(grams, 1)
+            passage = word[begin]
+            for step in range(1, PASSAGE):
+                longer = sizes > step
+                passage[longer] += word[begin[longer] + step]
+            passage /= PASSAGE
             full = counts > 0
             logits[full] = np.maximum.reduceat(passage, (np.cumsum(counts) - counts)[full])
         return logits
@@ -138,7 +143,7 @@ class _Bags:
         grams, owners, hashed, lengths, per_text = [], [], [], [], []
         names = np.zeros(0, np.uint64)
         for part in slices(pa.array(texts, pa.string())):
-            data, found, begin, counts = _passages(part)
+            data, found, begin, sizes, counts = _passages(part)
             hashes = word_hashes(Texts(data, part.offsets, 0), found)
             distinct, one = np.unique(hashes, return_index=True)
             new = one[~np.isin(distinct, names)]
@@ -148,8 +153,8 @@ class _Bags:
                 grams.append(byte_grams(data, size, BITS)[at])
                 owners.append(np.repeat(hashes[new], many))
             names = np.union1d(names, distinct)
-            hashed.append(hashes)
-            lengths.append(np.diff(np.append(begin, len(found))))
+            hashed.append(hashes[np.arange(sizes.sum()) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)])
+            lengths.append(sizes)
             per_text.append(counts)
         self.word = np.searchsorted(names, np.concatenate(hashed))
         owner = np.searchsorted(names, np.concatenate(owners))

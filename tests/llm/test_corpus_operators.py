@@ -201,6 +201,16 @@ def test_toxicity_finds_misspelled_insults():
     assert (score[:3] >= 0.5).all() and (score[3:] < 0.5).all()
 
 
+def test_a_phrase_weighs_the_same_wherever_it_starts():
+    model = toxicity.Toxicity(np.random.default_rng(1).normal(0, 1, 1 << toxicity.BITS), 0.0)
+    words = [f"word{i * i}" for i in range(41)]
+    single, = (model.logits(p) for p in slices(pa.array(words)))
+    texts = [words[a:b] for a in range(20) for b in (a + 2, a + 3, 41)]
+    found, = (model.logits(p) for p in slices(pa.array([" ".join(t) for t in texts])))
+    pairs = single[:-1] + single[1:]
+    assert found == pytest.approx([pairs[a:b - 1].max() for a in range(20) for b in (a + 2, a + 3, 41)])
+
+
 def test_languages_and_mixing(spark):
     rng = random.Random(3)
     stems = {"aa": ["tha", "ing", "ond"], "bb": ["sch", "ung", "ber"], "cc": ["ión", "que", "ado"]}
