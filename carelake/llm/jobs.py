@@ -13,8 +13,11 @@ from carelake.llm import (
     main_text,
     mixing,
     near_copies,
+    personal_data,
+    source_terms,
     substrings,
     text_rules,
+    token_links,
     toxicity,
 )
 from carelake.sources.tables import read_source
@@ -92,3 +95,18 @@ def text_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = languages.predict_languages(documents, known)
     return found.select("doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred",
                         "score")
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in each document."""
+    return token_links.link_tokens(read_source(spark, tables_dir, "documents"), token_links.read_tokenizers(spark))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their terms, and by which terms they stand out."""
+    return source_terms.audit(read_source(spark, tables_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts of exact formats, and where it stands."""
+    return personal_data.find(read_source(spark, tables_dir, "documents"))
