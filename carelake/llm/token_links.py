@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from carelake.llm.tables import written
 from carelake.llm.text_arrays import Texts, slices
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 COLUMNS = ["block", "text_hash", "copies", *MEASURES, "groups_sha256", "places", "times", "pairs", "docs"]
 ALIGNED = ("block long, text_hash string, copies long, n_a long, n_b long, n_groups long, n_links long, "
