@@ -5,8 +5,8 @@ it also starts earlier in the corpus: in a text with a smaller ``doc_id``, or ea
 text. Windows are judged on the input, so the result doesn't depend on any order of removal.
 
 Two passes read the texts. The first builds a count-min sketch of all windows. The second takes only
-the windows that the sketch holds to be repeated, keeps the earliest of each inside its task, and
-compares the rest across tasks by a 96-bit hash. A window that occurs in every third text so leaves a
+the windows that the sketch holds to be repeated, keeps the earliest of each inside its task as far as it
+holds them at once, and compares the rest across tasks by a 96-bit hash. A window that occurs in every third text so leaves a
 task once, not once per text. Windows travel in runs that share an anchor, the smallest hash of the
 eight-word phrases inside: equal windows share it too, so they meet, and a run of seven costs one row.
 A phrase is far rarer than a word, so a common word doesn't bring a large part of all windows together.
@@ -42,7 +42,8 @@ from carelake.llm.text_arrays import (
 NO_ID = -(1 << 63)
 RUNS = "anchor long, doc long, text_key int, first int, last int, hashes binary"
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u4")])
-GATHERED = 64 << 20  # bytes of hashes that are compared at once, full anchors at least
+GATHERED = 16 << 20  # bytes of hashes that are compared at once, full anchors at least
+HELD = 1 << 21  # windows that a task gathers before it hands them on
 PHRASE = 8  # words that windows with one anchor share, at most half a window
 
 
@@ -50,8 +51,12 @@ def _windows(texts: Texts, found: Words, size: int, seed: int) -> np.ndarray:
     return windows(word_hashes(texts, found, seed), size)
 
 
-def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
-    """Stretches ``first..last`` of windows that start earlier elsewhere, as lists per document."""
+def repeated_windows(documents: DataFrame, size: int = 20, held: int = HELD) -> DataFrame:
+    """Stretches ``first..last`` of windows that start earlier elsewhere, as lists per document.
+
+    A task compares about ``held`` windows among themselves before it hands them on; the rest of the
+    comparison is done where equal windows meet, so the result doesn't depend on it.
+    """
     spark = documents.sparkSession
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     width = count_min.width_for(total // 6)
@@ -66,6 +71,14 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[np.ndarray] = []
+
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            rows = np.concatenate(parts)
+            parts.clear()
+            later = _starts_earlier(rows)
+            yield from _runs(rows[~later], True)
+            yield from _runs(rows[later], False)
+
         for batch in batches:
             ids = batch["doc"].to_numpy()
             keys = batch["text_key"].to_numpy()
@@ -85,12 +98,10 @@ def repeated_windows(documents: DataFrame, size: int = 20) -> DataFrame:
                 part["first"] = at - found.of_text[text]
                 part["anchor"] = _anchors(hashes, size)[at].view(np.int64)
                 parts.append(part)
+                if sum(map(len, parts)) >= held:
+                    yield from hand_on()
         if parts:
-            rows = np.concatenate(parts)
-            parts.clear()
-            later = _starts_earlier(rows)
-            yield from _runs(rows[~later], True)
-            yield from _runs(rows[later], False)
+            yield from hand_on()
 
     return (_keyed(documents).mapInArrow(candidates, RUNS)
             .repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare, RUNS)
@@ -200,13 +211,14 @@ def _keyed(documents: DataFrame) -> DataFrame:
                             F.hash("text").alias("text_key"), "text", "doc_id")
 
 
-def remove_repeats(documents: DataFrame, size: int = 20, keep_text: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, size: int = 20, keep_text: bool = False, held: int = HELD
+                   ) -> DataFrame:
     """Per document: ``doc_id, n_words, n_removed, kept_sha256``, with ``keep_text`` also ``text``.
 
     ``text`` holds the kept words joined by one space; ``kept_sha256`` is the hash of its UTF-8
     bytes in lower-case hexadecimal.
     """
-    runs = repeated_windows(documents, size)
+    runs = repeated_windows(documents, size, held)
     texts = _keyed(documents).join(runs, ["doc", "text_key"], "left").select("doc_id", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,7 @@ from carelake.llm.tables import written
 from carelake.llm.text_arrays import Texts, slices
 
 BLOCK_BYTES = 4 << 20
+ENCODED = 5_000  # words that tokenizer A gets at once; what it returns takes far more memory than ids
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 COLUMNS = ["block", "text_hash", "copies", *MEASURES, "groups_sha256", "places", "times", "pairs", "docs"]
 ALIGNED = ("block long, text_hash string, copies long, n_a long, n_b long, n_groups long, n_links long, "
@@ -71,7 +72,8 @@ class Tokenizers:
     def encode(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
         """Ids of A and of B, each with the number of ids per word. Every word begins with a space, which
         B puts there itself."""
-        a = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
+        a = [x.ids for at in range(0, len(words), ENCODED)
+             for x in self.a.encode_batch_fast(words[at:at + ENCODED], add_special_tokens=False)]
         return _flat(a), _flat(self.b.encode([w[1:] for w in words], num_threads=1))
 
 

@@ -53,8 +53,9 @@ def documents(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_repeated_windows_match_brute_force(documents):
-    got = {(r.doc_id, r.n_words): r for r in substrings.remove_repeats(documents, 4).collect()}
+@pytest.mark.parametrize("held", [substrings.HELD, 50])  # windows of one task all at once, and in many parts
+def test_repeated_windows_match_brute_force(documents, held):
+    got = {(r.doc_id, r.n_words): r for r in substrings.remove_repeats(documents.coalesce(1), 4, held=held).collect()}
     rows = sorted({(-1 if r.doc_id is None else r.doc_id, r.text or "") for r in documents.collect()})
     seen = set()
     for doc, text in rows:
