@@ -43,7 +43,7 @@ NO_ID = -(1 << 63)
 RUNS = "anchor long, doc long, text_key int, first int, last int, hashes binary"
 WINDOW = np.dtype([("high", "<u8"), ("low", "<u4")])
 GATHERED = 16 << 20  # bytes of hashes that are compared at once, full anchors at least
-HELD = 1 << 21  # windows that a task gathers before it hands them on
+HELD = 1 << 20  # windows that a task gathers before it hands them on
 PHRASE = 8  # words that windows with one anchor share, at most half a window
 
 
@@ -76,8 +76,9 @@ def repeated_windows(documents: DataFrame, size: int = 20, held: int = HELD) ->
             rows = np.concatenate(parts)
             parts.clear()
             later = _starts_earlier(rows)
-            yield from _runs(rows[~later], True)
             yield from _runs(rows[later], False)
+            rows = rows[~later]
+            yield from _runs(rows, True)
 
         for batch in batches:
             ids = batch["doc"].to_numpy()
