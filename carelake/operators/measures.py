@@ -33,7 +33,8 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
     """The dashboard measures (all twelve, or ``names``) per ``by`` group under an optional class
     filter.
 
-    Returns one row per group in which at least one measure is non-NULL. Counts of nothing are
+    Returns one row per group in which at least one measure is non-NULL; without groups and filter, always
+    one row. Counts of nothing are
     NULL (a blank), sums of nothing are NULL, and any division by NULL or zero gives NULL.
     """
     wanted = list(names) if names else MEASURES
@@ -90,6 +91,8 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
         "avg_los_days", "er_encounters",
         safe_ratio("er_encounters", "total_encounters").alias("er_share_pct"),
     )
+    if not by and not class_filter:
+        return out.select(*wanted)
     any_value = F.lit(False)
     for m in wanted:
         any_value = any_value | F.col(m).isNotNull()

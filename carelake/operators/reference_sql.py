@@ -479,6 +479,80 @@ WHERE fact.encounter_class = 'inpatient'
 GROUP BY ALL
 """
 
+FOLLOW_UP_AFTER_DISCHARGE = f"""
+WITH {_FACT},
+stays AS (SELECT *, row_number() OVER () AS stay FROM fact WHERE encounter_class = 'inpatient' AND stop_ts IS NOT NULL),
+gaps AS (SELECT s.stay, min(CAST(v.start_ts AS DATE) - CAST(s.stop_ts AS DATE)) AS gap
+         FROM stays s JOIN fact v ON v.patient_id = s.patient_id AND v.start_ts >= s.stop_ts
+              AND v.encounter_class IN ('ambulatory', 'outpatient', 'wellness') GROUP BY s.stay)
+SELECT provider_id, strftime(stop_ts, '%Y-%m') AS discharge_month, count(*) AS discharges,
+       count(*) FILTER (WHERE gap <= 7) AS followed_7d, count(*) FILTER (WHERE gap <= 30) AS followed_30d,
+       {_rate("count(*) FILTER (WHERE gap <= 7)", "count(*)")} AS rate_7d,
+       {_rate("count(*) FILTER (WHERE gap <= 30)", "count(*)")} AS rate_30d
+FROM stays LEFT JOIN gaps USING (stay) GROUP BY ALL
+"""
+
+INPATIENT_DAILY_CENSUS = f"""
+SELECT organization_id, date, count(*) AS stays, count(DISTINCT patient_id) AS patients,
+       count(*) FILTER (WHERE date = CAST(start_ts AS DATE)) AS admissions,
+       count(*) FILTER (WHERE date = CAST(stop_ts AS DATE)) AS discharges
+FROM (SELECT *, CAST(unnest(generate_series(CAST(start_ts AS DATE), CAST(stop_ts AS DATE), INTERVAL 1 DAY)) AS DATE) AS date
+      FROM ({CLEAN_ENCOUNTERS}) WHERE encounter_class = 'inpatient' AND stop_ts >= start_ts)
+GROUP BY organization_id, date
+"""
+
+# Every batch date sees all rows landed until then; the newest version of each encounter is picked anew.
+CLAIMS_DEVELOPMENT = f"""
+WITH dates AS (SELECT DISTINCT ingest_date AS known_at FROM encounters),
+rows AS (SELECT Id, PATIENT, START, TOTAL_CLAIM_COST, ingest_date,
+                row_number() OVER (ORDER BY _ingest_ts, ingest_date, {", ".join(f'"{c}" NULLS FIRST' for c in ENCOUNTER_SRC)}) AS n
+         FROM encounters WHERE Id IS NOT NULL),
+known AS (SELECT known_at, arg_max(struct_pack(p := PATIENT, s := START, c := TOTAL_CLAIM_COST), n) AS v
+          FROM dates JOIN rows ON ingest_date <= known_at GROUP BY known_at, Id),
+months AS (SELECT known_at, strftime(timezone('UTC', try_cast(v.s AS TIMESTAMPTZ)), '%Y-%m') AS month, count(*) AS encounters,
+                  CAST(round(sum(CAST(try_cast(v.c AS DOUBLE) AS DECIMAL(38, 6))), 2) AS DOUBLE) AS total_cost
+           FROM known WHERE v.p IS NOT NULL AND try_cast(v.s AS TIMESTAMPTZ) IS NOT NULL GROUP BY ALL)
+SELECT m.*, m.encounters / l.encounters AS completeness
+FROM months m LEFT JOIN months l ON l.month = m.month AND l.known_at = (SELECT max(known_at) FROM dates)
+"""
+
+COST_CONCENTRATION = f"""
+WITH patients AS (
+    SELECT CAST(year(start_ts) AS INTEGER) AS year, patient_id,
+           round(sum(CAST(total_claim_cost AS DECIMAL(38, 6))), 2) AS cost
+    FROM ({CLEAN_ENCOUNTERS}) WHERE total_claim_cost IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY cost DESC, patient_id) AS rank,
+                  count(*) OVER (PARTITION BY year) AS n, sum(cost) OVER (PARTITION BY year) AS whole FROM patients)
+SELECT year, CAST(p AS INTEGER) AS top_percent, count(*) AS patients, CAST(sum(cost) AS DOUBLE) AS total_cost,
+       CAST(min(cost) AS DOUBLE) AS lowest_cost, CAST(sum(cost) AS DOUBLE) / nullif(CAST(any_value(whole) AS DOUBLE), 0) AS cost_share
+FROM ranked JOIN (SELECT unnest([1, 5, 10, 50, 100]) AS p) ON rank <= (n * p + 99) // 100 GROUP BY year, p
+"""
+
+
+def _link(table: str, column: str, target: str, keys: str, cost: str = "NULL") -> str:
+    lost = f"{column} IS NULL OR {column} NOT IN (SELECT k FROM ({keys}) WHERE k IS NOT NULL)"
+    return f"""SELECT '{table}' AS from_table, '{column}' AS from_column, '{target}' AS to_table, count(*) AS rows,
+       count(*) FILTER (WHERE {column} IS NULL) AS null_rows,
+       count(*) FILTER (WHERE {column} IS NOT NULL AND ({lost})) AS unmatched_rows,
+       count(DISTINCT {column}) FILTER (WHERE {lost}) AS unmatched_keys,
+       CAST(round(sum(CAST({cost} AS DECIMAL(38, 6))) FILTER (WHERE {lost}), 2) AS DOUBLE) AS lost_cost FROM {table}"""
+
+
+UNMATCHED_REFERENCES = f"""
+WITH {_FACT},
+fact_encounters AS (SELECT * REPLACE (CAST(start_date_key AS VARCHAR) AS start_date_key) FROM fact),
+pat AS (SELECT DISTINCT Id AS k FROM patients), prov AS (SELECT DISTINCT Id AS k FROM providers),
+pay AS (SELECT DISTINCT Id AS k FROM payers), enc AS (SELECT encounter_id AS k FROM fact),
+days AS (SELECT strftime(unnest(generate_series(DATE '2010-01-01', DATE '2030-12-31', INTERVAL 1 DAY)), '%Y%m%d') AS k),
+cond AS ({CLEAN_CONDITIONS}), proc AS ({CLEAN_PROCEDURES})
+{_link("fact_encounters", "patient_id", "dim_patient", "FROM pat", "total_claim_cost")} UNION ALL
+{_link("fact_encounters", "provider_id", "dim_provider", "FROM prov", "total_claim_cost")} UNION ALL
+{_link("fact_encounters", "payer_id", "dim_payer", "FROM pay", "total_claim_cost")} UNION ALL
+{_link("fact_encounters", "start_date_key", "dim_date", "FROM days", "total_claim_cost")} UNION ALL
+SELECT * REPLACE ('conditions' AS from_table) FROM ({_link("cond", "encounter_id", "fact_encounters", "FROM enc")}) UNION ALL
+SELECT * REPLACE ('procedures' AS from_table) FROM ({_link("proc", "encounter_id", "fact_encounters", "FROM enc")})
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_patients": CLEAN_PATIENTS,
@@ -523,4 +597,9 @@ REFERENCE_SQL = {
     "measures_by_payer_year": MEASURES_BY_PAYER_YEAR,
     "measures_by_age_group_emergency": MEASURES_BY_AGE_GROUP_EMERGENCY,
     "readmission_by_age_group": READMISSION_BY_AGE_GROUP,
+    "follow_up_after_discharge": FOLLOW_UP_AFTER_DISCHARGE,
+    "inpatient_daily_census": INPATIENT_DAILY_CENSUS,
+    "claims_development": CLAIMS_DEVELOPMENT,
+    "cost_concentration": COST_CONCENTRATION,
+    "unmatched_references": UNMATCHED_REFERENCES,
 }

@@ -85,3 +85,23 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str],
 
     res = _link(staged, links, keys, "_carry")
     return res.select(*df.columns, F.coalesce(F.col("_ff"), F.col("_carry")).alias(out))
+
+
+def fill_backward(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: Column,
+                  value: Column, out: str) -> DataFrame:
+    """Add ``out``: the first non-NULL ``value`` at or after each row of the same key, in
+    ``order_cols`` order (NULL when none follows)."""
+    part = [*keys, BUCKET]
+    staged = df.withColumn(BUCKET, bucket).withColumn("_val", value)
+    w = (Window.partitionBy(*part).orderBy(*[F.col(c) for c in order_cols])
+         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    staged = staged.withColumn("_fb", F.first("_val", ignorenulls=True).over(w))
+
+    edge = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order_cols)],
+                    F.col("_val").alias("_v"))
+    edges = staged.groupBy(*part).agg(F.min(F.when(F.col("_val").isNotNull(), edge)).alias("_edge"))
+    wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(1, Window.unboundedFollowing)
+    links = edges.select(*part, F.first(F.col("_edge._v"), ignorenulls=True).over(wb).alias("_carry"))
+
+    res = _link(staged, links, keys, "_carry")
+    return res.select(*df.columns, F.coalesce(F.col("_fb"), F.col("_carry")).alias(out))

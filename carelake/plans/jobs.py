@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import aggregates as agg
+from carelake.operators import census, claims, follow_up, references
 from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import measures as ms
@@ -323,6 +324,45 @@ def provider_los_outliers(spark, source_dir):
                                      clean_providers(spark, source_dir))
 
 
+def follow_up_after_discharge(spark, source_dir):
+    """Inpatient discharges with an outpatient visit within 7 and 30 days, per provider and month."""
+    return follow_up.follow_up_after_discharge(clean_encounters(spark, source_dir))
+
+
+def inpatient_daily_census(spark, source_dir):
+    """Inpatients present, admitted and discharged per organization and day."""
+    return census.inpatient_daily_census(clean_encounters(spark, source_dir))
+
+
+def claims_development(spark, source_dir):
+    """Encounters and claim cost per start month as known at each batch date."""
+    return claims.claims_development(_raw(spark, source_dir, "encounters"))
+
+
+def cost_concentration(spark, source_dir):
+    """Share of each year's claim cost that falls on its costliest patients."""
+    return claims.cost_concentration(clean_encounters(spark, source_dir))
+
+
+def unmatched_references(spark, source_dir):
+    """Rows and claim cost that joins between the tables lose to missing or unknown keys."""
+    # The fact is read for its own links and as the target of two others.
+    fact = materialize(_fact_unflagged(spark, source_dir).select(
+        "encounter_id", "patient_id", "provider_id", "payer_id", "start_date_key", "total_claim_cost"))
+    link = references.Link
+    return references.unmatched_references({
+        "fact_encounters": (fact, "total_claim_cost", [
+            # Every patient, provider and payer id that landed has a row in its dimension.
+            link("patient_id", "dim_patient", _raw(spark, source_dir, "patients"), "Id"),
+            link("provider_id", "dim_provider", _raw(spark, source_dir, "providers"), "Id"),
+            link("payer_id", "dim_payer", _raw(spark, source_dir, "payers"), "Id"),
+            link("start_date_key", "dim_date", star.dim_date(spark), "date_key")]),
+        "conditions": (clean_conditions(spark, source_dir), None,
+                       [link("encounter_id", "fact_encounters", fact, "encounter_id")]),
+        "procedures": (clean_procedures(spark, source_dir), None,
+                       [link("encounter_id", "fact_encounters", fact, "encounter_id")])})
+
+
 # ---------------------------------------------------------------- measures
 MEASURED = ["total_claim_cost", "payer_coverage"]
 
