@@ -3,7 +3,8 @@
 Texts are cut into pieces without a regular expression. Every code point gets a class from a table;
 piece ends then follow from classes of neighbours and from the run that a code point lies in, which
 running maxima over the whole array tell. Distinct pieces of a slice are merged all at once: each
-step merges, in every piece, the adjacent pair with the lowest rank. Merged pieces are cached.
+step merges, in every piece, the adjacent pair with the lowest rank. Merged pieces are cached under their
+bytes.
 
 Pieces are: a contraction ('s 't 're 've 'm 'll 'd), a run of letters, of numbers or of other
 characters, each with one space before it if there is one, and runs of white space; the last white
@@ -18,7 +19,6 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,24 +27,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.text_arrays import Texts, segment_hash, slices
+from carelake.llm.text_arrays import Texts, slices
 
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
-CACHED = 1_000_000  # distinct pieces that a worker remembers
+CACHED = 300_000  # distinct pieces that a worker remembers
 
 
 @lru_cache(maxsize=1)
 def classes() -> np.ndarray:
-    """Class of every code point by Unicode's general category and white-space property."""
+    """Class of every code point, as the reference encoder's own Unicode tables have it.
+
+    Those tables are newer than Python's. An encoder with single bytes for tokens returns the bytes of what
+    its pattern matches and skips the rest, so it lists the letters, numbers and white space it knows.
+    """
+    import tiktoken
+
     table = np.full(0x110000, OTHER, np.uint8)
-    for point in range(0x110000):
-        kind = unicodedata.category(chr(point))[0]
-        if kind == "L":
-            table[point] = LETTER
-        elif kind == "N":
-            table[point] = NUMBER
-    table[[*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
-           0x202F, 0x205F, 0x3000]] = SPACE
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    single = {bytes([b]): b for b in range(256)}
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        listed = tiktoken.Encoding("listing", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        table[np.frombuffer(bytes(listed.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)] = kind
     return table
 
 
@@ -121,8 +124,8 @@ class Vocabulary:
         self._forget()
 
     def _forget(self) -> None:
-        """Empty the cache: sorted hashes of pieces, and their stretch of ``known_ids``."""
-        self.known = np.zeros(0, np.uint64)
+        """Empty the cache: a number for each piece, and its stretch of ``known_ids``."""
+        self.known: dict[bytes, int] = {}
         self.known_at = self.known_size = np.zeros(0, np.int64)
         self.known_ids = np.zeros(0, np.int32)
 
@@ -178,34 +181,27 @@ class Vocabulary:
         first = np.zeros(len(points) + 1, bool)
         first[np.searchsorted(at, offsets)] = True
         starts = at[piece_starts(points, first[:-1])]
-        stops = np.append(starts[1:], len(data))
-        hasher = segment_hash(3)
-        keys = hasher.of(hasher.running(data), starts, stops)
-        distinct, one, back = np.unique(keys, return_index=True, return_inverse=True)
-        self._learn(distinct, data, starts[one], stops[one])
-        place = np.searchsorted(self.known, distinct)[back]
+        bounds = np.append(starts, len(data)).astype(np.int32)
+        pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
+            None, pa.py_buffer(bounds.tobytes()), pa.py_buffer(data.tobytes())]).dictionary_encode()
+        place = self._places(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         sizes = self.known_size[place]
         ids = self.known_ids[_stretches(self.known_at[place], sizes)]
         return ids, np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(starts, offsets)]
 
-    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> None:
-        """Merge the pieces that aren't cached yet."""
+    def _places(self, pieces: list[bytes]) -> np.ndarray:
+        """Numbers of distinct pieces in the cache; those that it lacks are merged first."""
         if len(self.known) > CACHED:
             self._forget()
-        place = np.searchsorted(self.known, keys)
-        new = np.ones(len(keys), bool)
-        inner = place < len(self.known)
-        new[inner] = self.known[place[inner]] != keys[inner]
-        if not new.any():
-            return
-        sizes = (stops - starts)[new]
-        ids, cuts = self.merge(data[_stretches(starts[new], sizes)],
-                               np.concatenate([[0], np.cumsum(sizes)]))
-        place = place[new]
-        self.known = np.insert(self.known, place, keys[new])
-        self.known_at = np.insert(self.known_at, place, len(self.known_ids) + cuts[:-1])
-        self.known_size = np.insert(self.known_size, place, np.diff(cuts))
-        self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
+        new = [piece for piece in pieces if piece not in self.known]
+        if new:
+            sizes = np.fromiter(map(len, new), np.int64, len(new))
+            ids, cuts = self.merge(np.frombuffer(b"".join(new), np.uint8), np.concatenate([[0], np.cumsum(sizes)]))
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            self.known_at = np.concatenate([self.known_at, len(self.known_ids) + cuts[:-1]])
+            self.known_size = np.concatenate([self.known_size, np.diff(cuts)])
+            self.known_ids = np.concatenate([self.known_ids, ids.astype(np.int32)])
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
     def decimal(self, ids: np.ndarray) -> tuple[memoryview, np.ndarray]:
         """The ids in decimal, a space after each, and where each id's digits begin."""
