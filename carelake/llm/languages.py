@@ -6,7 +6,8 @@ expected from false positives is taken off, and the language with the most known
 language enters its most typical n-grams: those in far more of its sample texts than chance has it.
 
 Defined cases: a text that is NULL or has no letter is ``und`` with score 0; so is every text when
-nothing can be learned. On equal counts the language first in alphabetical order wins.
+nothing can be learned. On equal counts the language first in alphabetical order wins. Equal texts get equal
+answers, whatever texts lie beside them. Long texts are read whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from carelake.llm.tables import labelled_sample
-from carelake.llm.text_arrays import Texts, byte_grams, slices
+from carelake.llm.text_arrays import Texts, byte_grams, slices, whole_grams
 
 SIZES = (3, 4, 5)  # bytes of an n-gram
 PER_LANGUAGE = 500  # sample texts of each language
@@ -49,24 +50,25 @@ class LanguageFilter:
     def known(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Share of each text's n-grams that each language knows, corrected; whether it has letters."""
         found = np.zeros((len(self.names), len(texts)))
-        total = len(SIZES) * np.diff(texts.offsets)
-        for grams in _grams(texts):
+        total = sum(np.maximum(np.diff(texts.offsets) - size + 1, 0) for size in SIZES)
+        for grams, whole in _grams(texts):
             first, *more = self._places(grams)
             for word, cells in enumerate(self.cells):
                 masks = cells[first]
                 for place in more:
                     masks &= cells[place]
                 for bit, language in enumerate(range(word * WORD, min((word + 1) * WORD, len(self.names)))):
-                    hits = (masks >> np.uint64(bit) & np.uint64(1)).astype(np.int64)
+                    hits = (masks >> np.uint64(bit) & np.uint64(1)).astype(np.int64) * whole
                     found[language] += np.add.reduceat(hits, texts.offsets[:-1])
         expected = self.false[:, None] * total
-        return np.maximum(found - expected, 0) / (1 - self.false[:, None]) / total, has_letters(texts)
+        return np.maximum(found - expected, 0) / (1 - self.false[:, None]) / np.maximum(total, 1), has_letters(texts)
 
 
-def _grams(texts: Texts) -> Iterator[np.ndarray]:
+def _grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashed n-grams of each size, and which of them lie in one text; the others count nowhere."""
     data = texts.lowered().data
     for size in SIZES:
-        yield byte_grams(data, size, 30)
+        yield byte_grams(data, size, 30), whole_grams(texts.offsets, size)
 
 
 def has_letters(texts: Texts) -> np.ndarray:
@@ -86,8 +88,8 @@ def learn(languages: list[str], texts: list[str]) -> LanguageFilter | None:
     per_size: list[list[np.ndarray]] = [[] for _ in SIZES]
     for part in slices(pa.array(texts, pa.string())):
         row = np.repeat(np.arange(len(part)), np.diff(part.offsets)).astype(np.uint64)
-        for size, grams in enumerate(_grams(part)):
-            seen = np.unique(row << np.uint64(32) | grams.astype(np.uint64))  # once per text
+        for size, (grams, whole) in enumerate(_grams(part)):
+            seen = np.unique((row << np.uint64(32) | grams.astype(np.uint64))[whole])  # once per text
             language = of[part.first + (seen >> np.uint64(32)).astype(np.int64)].astype(np.uint64)
             per_size[size].append(language << np.uint64(32) | (seen & np.uint64(0xFFFFFFFF)))
     entered: list[list[np.ndarray]] = [[] for _ in names]

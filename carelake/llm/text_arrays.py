@@ -204,3 +204,8 @@ def byte_grams(data: np.ndarray, size: int, bits: int) -> np.ndarray:
     packed = np.ndarray(len(data), "<u8", padded, strides=(1,))
     packed = packed & np.uint64((1 << 8 * size) - 1)
     return (packed * np.uint64(0x9E3779B97F4A7C15 + 2 * size) >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def whole_grams(offsets: np.ndarray, size: int) -> np.ndarray:
+    """True for the positions whose ``size`` bytes lie in one text, the space behind it included."""
+    return np.arange(offsets[-1]) + size <= np.repeat(offsets[1:], np.diff(offsets))
