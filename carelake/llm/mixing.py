@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.tables import labelled_sample, text_key, written
-from carelake.llm.text_arrays import Texts, byte_grams, slices, words
+from carelake.llm.text_arrays import Texts, byte_grams, slices, whole_grams, words
 
 PER_DOMAIN = 1_000  # labelled texts of each domain that the classifier learns from at most
 GRAM, BITS = 4, 16
@@ -37,9 +37,9 @@ class DomainClassifier:
         counts = np.full((len(self.names), 1 << BITS), 0.5)
         for part in slices(pa.array(texts, pa.string())):
             owner = np.repeat(of[part.first:part.first + len(part)], np.diff(part.offsets))
-            grams = byte_grams(part.lowered().data, GRAM, BITS)
+            grams, whole = byte_grams(part.lowered().data, GRAM, BITS), whole_grams(part.offsets, GRAM)
             for domain in range(len(self.names)):
-                counts[domain] += np.bincount(grams[owner == domain], minlength=1 << BITS)
+                counts[domain] += np.bincount(grams[whole & (owner == domain)], minlength=1 << BITS)
         logs = np.log(counts / counts.sum(axis=1, keepdims=True))
         self.logs = (logs - logs.mean(axis=0)).astype(np.float32)
         self.heat = 1.0
@@ -52,9 +52,10 @@ class DomainClassifier:
             self.heat = heats[int(np.argmin(losses))]
 
     def _means(self, texts: Texts) -> np.ndarray:
-        grams = byte_grams(texts.lowered().data, GRAM, BITS)
-        sums = [np.add.reduceat(row[grams], texts.offsets[:-1]) for row in self.logs]
-        return np.stack(sums, axis=1) / np.diff(texts.offsets)[:, None]
+        grams, whole = byte_grams(texts.lowered().data, GRAM, BITS), whole_grams(texts.offsets, GRAM)
+        # Summed text by text, so that a text's posterior doesn't depend on its neighbours.
+        sums = [np.add.reduceat(np.where(whole, row[grams], 0).astype(np.float64), texts.offsets[:-1]) for row in self.logs]
+        return np.stack(sums, axis=1) / np.maximum(np.diff(texts.offsets) - GRAM + 1, 1)[:, None]
 
     def _softmax(self, means: np.ndarray) -> np.ndarray:
         raised = self.heat * (means - means.max(axis=1, keepdims=True))

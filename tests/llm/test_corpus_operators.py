@@ -306,3 +306,52 @@ def test_rare_labelled_pages_are_all_found(spark):
     lambda d: good_texts.score_quality(d, d.select("doc_id", F.lit(1).alias("label")))])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_patterned_words_and_new_letters_encode_as_the_library_does():
+    import base64
+
+    import tiktoken
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        lines = file.read()
+    vocabulary = byte_pairs.Vocabulary(lines)
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    library = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    one, two = "a", "b"
+    while len(one) < 1024:  # polynomial hashes modulo a power of two can't tell these words apart
+        one, two = one + two, two + one
+    rng = random.Random(7)
+    texts = [one, two, *("".join(chr(rng.choice([rng.randrange(0x20, 0xD800), rng.randrange(0x10000, 0x33000)]))
+                                 if rng.random() < 0.6 else rng.choice(" a'1\n") for _ in range(14)) for _ in range(20_000))]
+    for part in slices(pa.array(texts, pa.string())):
+        ids, begin = vocabulary.encode(part)
+        for i in range(len(part)):
+            assert ids[begin[i]:begin[i + 1]].tolist() == library.encode_ordinary(texts[part.first + i])
+
+
+def test_a_text_reads_the_same_beside_any_other():
+    texts = {"es": "hola que tal estamos hoy en la casa", "en": "hello how are the things in this house",
+             "de": "hallo wie geht es euch heute im haus", "fr": "salut comment allez vous dans la maison"}
+    names = [n for n in texts for _ in range(20)]
+    rng = random.Random(2)
+    learned = [" ".join(rng.sample(texts[n].split(), 6)) for n in names]
+    model, domains = languages.learn(names, learned), mixing.DomainClassifier(names, learned)
+    for text in ("hola", "in", "", "x"):
+        rows = [x for other in texts.values() for x in (text, other)]
+        part = next(slices(pa.array(rows, pa.string())))
+        assert len({tuple(x) for x in model.known(part)[0].T[::2]}) == 1
+        assert len({tuple(x) for x in domains.posterior(part)[::2]}) == 1
+
+
+def test_repeated_rows_are_mixed_by_their_rate(spark):
+    rows = [(1, "hola que tal", "es")] * 400 + [(i, "hello how are the things in this house", "en") for i in range(2, 900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    labels = documents.select("doc_id", F.col("lang").alias("label")).distinct()
+    rates = {r.rate for r in mixing.document_rates(documents, labels).where("doc_id = 1").collect()}
+    assert len(rates) == 1
+    copies = mixing.mix(documents, labels, least=0.0).where("doc_id = 1").count()
+    assert copies / 400 in (int(min(rates)), int(min(rates)) + 1)
