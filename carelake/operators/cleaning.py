@@ -165,8 +165,9 @@ def clean_payers(raw: DataFrame) -> DataFrame:
     return latest.select(F.col("Id").alias("payer_id"), F.col("NAME").alias("payer_name"))
 
 
-def type_procedures(raw: DataFrame) -> DataFrame:
+def type_procedures(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return raw.select(
+        *(keep or []),
         F.col("PATIENT").alias("patient_id"),
         F.col("ENCOUNTER").alias("encounter_id"),
         F.col("CODE").alias("procedure_code"),
@@ -175,9 +176,12 @@ def type_procedures(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_procedures(raw: DataFrame) -> DataFrame:
-    """Typed procedure rows with no dedupe: identical rows are genuine repeats and stay."""
-    return type_procedures(raw)
+def clean_procedures(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed procedure rows with no dedupe: identical rows are genuine repeats and stay.
+
+    ``keep`` names landed columns to carry along.
+    """
+    return type_procedures(raw, keep)
 
 
 def procedures_latest_batch(raw: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from carelake.operators import history as hist
 from carelake.operators import measures as ms
 from carelake.operators import readmission as rd
 from carelake.operators import star
+from carelake.plans import changes
 from carelake.plans import refresh as rf
 from carelake.session import materialize, new_work_dir, prepare
 from carelake.sources import landing
@@ -484,10 +485,13 @@ def bronze_to_silver(spark, source_dir):
 
 
 def silver_to_gold(spark, source_dir):
-    """Bronze and silver as above, then the gold star schema; rows written per gold table."""
+    """Bronze and silver as above, then the gold star schema, exposed to SQL in the session under its table
+    names; rows written per gold table."""
     lake = _lake_with_bronze(spark, source_dir)
     rf.build_silver(lake, HISTORY_AT)
-    return _sizes(spark, rf.build_gold(lake))
+    sizes = rf.build_gold(lake)
+    rf.expose_gold(lake)
+    return _sizes(spark, sizes)
 
 
 def full_refresh(spark, source_dir):
@@ -496,6 +500,18 @@ def full_refresh(spark, source_dir):
     return rf.refresh(spark, landed_tables(spark, source_dir), root)
 
 
+def refresh_changed_groups(spark, source_dir):
+    """Load the newest batch into a lake that holds all earlier ones, rewriting only what it affects;
+    rows added, removed and changed per gold table."""
+    landed = landed_tables(spark, source_dir)
+    lake = Lake(spark, new_work_dir(spark, "changes"))
+    newest = F.lit(rf.batch_dates(landed)[-1])
+    earlier = {t: df.filter(F.col("ingest_date") < newest) for t, df in landed.items()}
+    changes.load_batch(lake, earlier, "earlier")
+    batch = {t: df.filter(F.col("ingest_date") == newest) for t, df in landed.items()}
+    return changes.change_report(spark, lake, changes.load_batch(lake, batch, "newest"))
+
+
 def refresh_restart(spark, source_dir):
     """A refresh stopped after bronze, after history, after silver and half-way through gold,
     each time started again, then run to completion."""
@@ -570,8 +586,9 @@ def exec_summary_append(spark, source_dir, complete=None, model: str = "stub"):
     return log.select("generated_at", "model", "summary")
 
 
-def _published_gold(spark, source_dir) -> tuple[Lake, str]:
-    """Gold tables straight from the landed tables, published in a database of their own."""
+def _published_gold(spark, source_dir, shared: bool = False) -> tuple[Lake, str]:
+    """Gold tables straight from the landed tables, published in a database of their own or, if
+    ``shared``, as ``gold`` unless that serves another lake."""
     lake = Lake(spark, new_work_dir(spark, "gold"))
     silver = {"patients": hist.scd2_initial(clean_patients(spark, source_dir), HISTORY_AT),
               "encounters": materialize(clean_encounters(spark, source_dir)),
@@ -580,14 +597,17 @@ def _published_gold(spark, source_dir) -> tuple[Lake, str]:
               "payers": clean_payers(spark, source_dir)}
     rf.build_gold(lake, silver=silver)
     lake.append_table(_raw(spark, source_dir, "summary_log"), "gold", "exec_summary")
-    database = f"gold_{lake.root.rsplit('-', 1)[-1]}"
+    database = rf.free_database(lake) if shared else f"gold_{lake.root.rsplit('-', 1)[-1]}"
     rf.publish_gold(lake, database)
     return lake, database
 
 
 def publish_gold_views(spark, source_dir):
-    """Publish the nine gold tables as SQL tables and list each one's rows and columns."""
-    _, database = _published_gold(spark, source_dir)
+    """Publish the nine gold tables to SQL under ``gold`` and list each one's rows and columns.
+
+    A ``gold`` that serves another lake stays as it is; the tables then go to a database of their own.
+    """
+    _, database = _published_gold(spark, source_dir, shared=True)
     found = None
     for name in rf.PUBLISHED:
         table = spark.table(f"{database}.{name}")

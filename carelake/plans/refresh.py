@@ -138,6 +138,22 @@ def publish_gold(lake: Lake, database: str = "gold") -> None:
         spark.sql(f"CREATE TABLE {database}.{t} USING parquet LOCATION '{path}'")
 
 
+def free_database(lake: Lake, name: str = "gold") -> str:
+    """``name`` if no database has it or this lake made that one, otherwise a name of the lake's own."""
+    spark = lake.spark
+    if not spark.catalog.databaseExists(name):
+        return name
+    about = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE EXTENDED {name}").collect()}
+    mine = f"(lake,{lake.root})" in about.get("Properties", "")
+    return name if mine else f"{name}_{hashlib.sha256(lake.root.encode()).hexdigest()[:12]}"
+
+
+def expose_gold(lake: Lake) -> None:
+    """The gold tables to SQL in this session, under their table names."""
+    for name in GOLD_TABLES:
+        lake.read_table("gold", name).createOrReplaceTempView(name)
+
+
 def batch_dates(landed: dict[str, DataFrame]) -> list[dt.date]:
     """Distinct batch dates over the landed tables (a handful per year; safe to collect)."""
     dates = None

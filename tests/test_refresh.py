@@ -81,3 +81,21 @@ def test_publishing_leaves_another_lakes_database_alone(spark):
     with pytest.raises(ValueError, match="another lake"):
         rf.publish_gold(two, name)
     assert spark.table(f"{name}.dim_payer").count() == 3
+
+
+def test_gold_is_published_under_its_name_and_other_lakes_keep_theirs(spark, sf0001):
+    from carelake.plans import jobs
+
+    first = {r.view_name: (r.rows, r.column_names) for r in jobs.publish_gold_views(spark, sf0001).collect()}
+    assert len(first) == 9 and first["dim_date"] == (7670, "date_key,date,year,quarter,month,month_name,weekday")
+    location = spark.sql("DESCRIBE EXTENDED gold.dim_patient").filter("col_name = 'Location'").first().data_type
+    assert {r.view_name: (r.rows, r.column_names) for r in jobs.publish_gold_views(spark, sf0001).collect()} == first
+    assert spark.sql("DESCRIBE EXTENDED gold.dim_patient").filter("col_name = 'Location'").first().data_type == location
+    assert spark.table("gold.dim_patient").count() == first["dim_patient"][0]
+
+
+def test_built_gold_tables_answer_to_their_names(spark, sf0001):
+    from carelake.plans import jobs
+
+    sizes = {r.table_name: r.rows for r in jobs.silver_to_gold(spark, sf0001).collect()}
+    assert sizes == {name: spark.sql(f"SELECT * FROM {name}").count() for name in sizes}
