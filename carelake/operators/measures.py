@@ -68,7 +68,18 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
         w = Window.partitionBy(*others)
         agg = agg.withColumns({c: F.sum(c).over(w) for c in ["_inp", "_los_sum", "_los_n", "_er"]})
 
-    out = agg.select(
+    out = from_totals(agg, by)
+    if not by and not class_filter:
+        return out.select(*wanted)
+    any_value = F.lit(False)
+    for m in wanted:
+        any_value = any_value | F.col(m).isNotNull()
+    return out.filter(any_value).select(*by, *wanted)
+
+
+def from_totals(totals: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The twelve measures of rows that hold each cell's counts and sums."""
+    out = totals.select(
         *by,
         nonzero("_n").alias("total_encounters"),
         nonzero("_patients").alias("unique_patients"),
@@ -79,7 +90,7 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
         safe_ratio("_los_sum", "_los_n").alias("avg_los_days"),
         nonzero("_er").alias("er_encounters"),
     )
-    out = out.select(
+    return out.select(
         *by,
         "total_encounters", "unique_patients",
         safe_ratio("total_encounters", "unique_patients").alias("visits_per_patient"),
@@ -91,12 +102,6 @@ def measures(star: DataFrame, by: Sequence[str] = (), class_filter: Sequence[str
         "avg_los_days", "er_encounters",
         safe_ratio("er_encounters", "total_encounters").alias("er_share_pct"),
     )
-    if not by and not class_filter:
-        return out.select(*wanted)
-    any_value = F.lit(False)
-    for m in wanted:
-        any_value = any_value | F.col(m).isNotNull()
-    return out.filter(any_value).select(*by, *wanted)
 
 
 # Calendar periods as consecutive integers: (period index, periods per year, output columns).

@@ -458,6 +458,35 @@ SELECT payer_name, year, {_measures("TRUE")}
 FROM s GROUP BY payer_name, year
 """
 
+_SLICED = ["year", "payer_name", "encounter_class", "age_group"]
+
+
+def _slice(chosen: list[str]) -> str:
+    """The measures per value combination of the chosen dimensions; those that name a class themselves are
+    taken from the same combination without its class."""
+    keys = ", ".join(c if c in chosen else f"CAST(NULL AS {'INTEGER' if c == 'year' else 'VARCHAR'}) AS {c}" for c in _SLICED)
+    others = [c for c in chosen if c != "encounter_class"]
+    own = "inpatient_discharges, avg_los_days, er_encounters, readmission_rate_30d, er_share_pct"
+    same = " AND ".join(["TRUE", *[f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in others]])
+    group = f"GROUP BY {', '.join(chosen)}" if chosen else "HAVING count(*) > 0"
+    wide = f"GROUP BY {', '.join(others)}" if others else ""
+    return f"""SELECT '{','.join(chosen)}' AS slice_by, a.* EXCLUDE ({own}), b.inpatient_discharges,
+       a.readmissions_30d * 1.0 / b.inpatient_discharges AS readmission_rate_30d, b.avg_los_days,
+       b.er_encounters, b.er_encounters * 1.0 / a.total_encounters AS er_share_pct
+FROM (SELECT {keys}, {_measures("TRUE")} FROM s {group}) a
+JOIN (SELECT {', '.join([*others, _measures("TRUE")])} FROM s {wide}) b ON {same}"""
+
+
+MEASURES_FROM_SUMMARIES = f"""
+WITH {_FACT}, pay AS ({CLEAN_PAYERS}), dp AS ({DIM_PATIENT}),
+s AS (SELECT fact.*, pay.payer_name, dp.age_group,
+             CASE WHEN CAST(start_ts AS DATE) BETWEEN DATE '2010-01-01' AND DATE '2030-12-31'
+                  THEN CAST(year(start_ts) AS INTEGER) END AS year
+      FROM fact LEFT JOIN pay ON pay.payer_id = fact.payer_id
+      LEFT JOIN dp ON dp.patient_id = fact.patient_id)
+""" + "\nUNION ALL BY NAME\n".join(
+    _slice([c for i, c in enumerate(_SLICED) if number >> i & 1]) for number in range(16))
+
 MEASURES_BY_AGE_GROUP_EMERGENCY = f"""
 WITH {_FACT}, dp AS ({DIM_PATIENT}),
 s AS (SELECT fact.*, dp.age_group FROM fact LEFT JOIN dp ON dp.patient_id = fact.patient_id),
@@ -602,4 +631,5 @@ REFERENCE_SQL = {
     "claims_development": CLAIMS_DEVELOPMENT,
     "cost_concentration": COST_CONCENTRATION,
     "unmatched_references": UNMATCHED_REFERENCES,
+    "measures_from_summaries": MEASURES_FROM_SUMMARIES,
 }

@@ -18,7 +18,7 @@ from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import measures as ms
 from carelake.operators import readmission as rd
-from carelake.operators import star
+from carelake.operators import star, summaries
 from carelake.plans import changes
 from carelake.plans import refresh as rf
 from carelake.session import materialize, new_work_dir, prepare
@@ -401,6 +401,15 @@ def measures_by_age_group_emergency(spark, source_dir):
     return ms.measures(s, by=["age_group"], class_filter=["emergency"])
 
 
+def measures_from_summaries(spark, source_dir):
+    """Dashboard measures for every choice of year, payer, class and age band, from summaries of the fact
+    that are stored once."""
+    lake = Lake(spark, new_work_dir(spark, "summaries"))
+    s = _measure_star(spark, source_dir, patients=True, payers=True, calendar=True)
+    lake.replace_table(summaries.summarize(s), "gold", "measure_summary")
+    return summaries.slices(lake.read_table("gold", "measure_summary"))
+
+
 def cost_yoy_by_year(spark, source_dir):
     """Total claim per calendar year against the year before."""
     return ms.cost_yoy(_fact_unflagged(spark, source_dir), "year")
