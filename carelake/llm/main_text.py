@@ -22,7 +22,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LEARN_PAGES = 2_000  # labelled pages that the scores are learned from at most
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*)"
-                   r"((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|([^<]+|<)", re.S)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+# Quotes count only at the start of an attribute's value. Possessive parts keep broken tags from being
+# tried over and over.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|</?([a-zA-Z][a-zA-Z0-9:-]*+)"
+                   r"((?:[^<>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s<>\"'][^\s<>]*+)?+)*+)>|([^<]+|<)", re.S)
+ATTRIBUTE = re.compile(r"([^\s=/\"']++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|\S++))?+")
+NAMING = {"class", "id", "role"}
 # Elements whose content is never text of the page; it ends only at their own end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "select", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track",
@@ -40,6 +44,18 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
           "sub", "sup", "time", "tt", "u", "var", "wbr"}
+# Elements whose end tag may be left out, with the start tags that end them, and the elements that such an
+# ending doesn't reach out of.
+BLOCKS = {"address", "article", "aside", "blockquote", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
+          "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr",
+          "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "ul"}
+ROWS = {"tbody", "tfoot", "thead"}
+ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option", "optgroup"},
+            "td": {"td", "th", "tr"} | ROWS, "th": {"td", "th", "tr"} | ROWS, "tr": {"tr"} | ROWS,
+            **dict.fromkeys(ROWS, ROWS), "head": {"body"}}
+ENDING = set().union(*ENDED_BY.values())
+CLOSED = {"ul", "ol", "menu", "dl", "table", "td", "th", "button", "caption", "object", "article", "section",
+          "aside", "nav", "main"}
 MAIN = {"article", "main"}
 SECTIONS = MAIN | {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "head", "body"}
 # Names of page furniture, as elements, classes and ids commonly give them.
@@ -49,6 +65,11 @@ FURNITURE = {"ad", "ads", "advert", "adverts", "advertisement", "aside", "banner
              "navigation", "newsletter", "notice", "pagination", "popup", "promo", "related", "replies",
              "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
              "toolbar", "widget"}
+# Words of a compound name that say where or how a part is shown, not what it is.
+PLACING = {"area", "bar", "block", "body", "bottom", "box", "container", "content", "global", "group", "inner",
+           "item", "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "right", "section",
+           "site", "slot", "top", "unit", "wrap", "wrapper"}
+ABSENT = {"has", "no", "with", "without"}  # "has-sidebar" names what stands beside, not the part itself
 WHOLE = {"html", "body"}  # elements that hold the main text, whatever their class and id
 PAGE_ONLY = {"header"}  # furniture of the page, but part of an article that holds it
 
@@ -57,9 +78,23 @@ def _element(section: str) -> str:
     return section.split(" ", 1)[0]
 
 
-def _names(section: str) -> set[str]:
-    """Names that tell what part of a page a section is."""
-    return set() if _element(section) in WHOLE else set(re.split(r"[^a-z]+", section))
+@lru_cache(maxsize=100_000)
+def _names(section: str) -> frozenset[str]:
+    """Names that tell what part of a page a section is.
+
+    Of a compound name such as ``site-footer`` or ``comments-list`` that is the last word that doesn't merely place
+    it: a ``notice-board-history`` is a history, not a notice.
+    """
+    if _element(section) in WHOLE:
+        return frozenset()
+    found = set()
+    for name in section.split():
+        words = re.findall("[a-z]+", name)
+        telling = [w for w in words if w not in PLACING]
+        found.update(telling[-1:] or words[-1:])
+        if len(telling) == 2 and telling[0] in ABSENT:
+            found.discard(telling[1])
+    return frozenset(found)
 
 
 class Scores:
@@ -79,6 +114,19 @@ class Scores:
         return around
 
 
+def _close(open_: list[tuple[str, str | None]], ends: Callable[[str], bool], inner: bool) -> bool:
+    """Close the innermost open element that ``ends`` accepts, with all inside it; with ``inner``, none beyond
+    an element that keeps its content to itself."""
+    for place in range(len(open_) - 1, -1, -1):
+        tag = open_[place][0]
+        if ends(tag):
+            del open_[place:]
+            return True
+        if inner and tag in CLOSED:
+            return False
+    return False
+
+
 def read_page(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
     """``kind, value, sections`` of each token: text, a block's edge, or an inline tag."""
     open_: list[tuple[str, str | None]] = []
@@ -99,20 +147,21 @@ def read_page(page: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
         tag = token[1].lower()
         edge = "inline" if tag in INLINE else "block"
         if token[0][1] == "/":
-            for place in range(len(open_) - 1, -1, -1):
-                if open_[place][0] == tag:
-                    del open_[place:]
-                    path = tuple([s for _, s in open_ if s])
-                    break
+            if _close(open_, tag.__eq__, tag in ENDED_BY):
+                path = tuple([s for _, s in open_ if s])
             yield edge, tag, path
             continue
+        if tag in ENDING:
+            while _close(open_, lambda held: tag in ENDED_BY.get(held, ()), True):
+                path = tuple([s for _, s in open_ if s])
         if tag in RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else size
             yield edge, tag, path
             continue
         if tag not in VOID:
-            named = " ".join(x.strip("\"'") for x in NAMED.findall(token[2])).lower() if "=" in token[2] else ""
+            named = " ".join(value.strip("\"'") for name, value in ATTRIBUTE.findall(token[2])
+                             if name.lower() in NAMING).lower() if "=" in token[2] else ""
             section = f"{tag} {named}".strip() if tag in SECTIONS or named else None
             open_.append((tag, section))
             if section:
@@ -137,6 +186,19 @@ def learn_scores(pages: list[str]) -> Scores:
     return Scores(sections, -min(2.0, max(0.1, float(np.log1p(tags[0] / max(1, tags[1]))))))
 
 
+def best_stretch(gains: Sequence[float]) -> tuple[int, int]:
+    """Start and end of the contiguous stretch with the highest sum, in one pass; the first of equals, and an
+    empty one if nothing gains."""
+    best, total, start, found = 0.0, 0.0, 0, (0, 0)
+    for place, gain in enumerate(gains):
+        total += gain
+        if total <= 0:
+            total, start = 0.0, place + 1
+        elif total > best:
+            best, found = total, (start, place + 1)
+    return found
+
+
 def main_text(page: str | None, scores: Scores) -> str:
     if not page:
         return ""
@@ -159,15 +221,10 @@ def main_text(page: str | None, scores: Scores) -> str:
         own = score(path)
         return 0.0 if own < 0 and any(score(path[:i]) > 1 for i in range(1, len(path))) else own
 
-    best, total, start, region = 0.0, 0.0, 0, (0, 0)
-    for place, (kind, value, path) in enumerate(tokens):
-        total += gain(path) * len(value.split()) if kind == "text" else scores.tag
-        if total <= 0:
-            total, start = 0.0, place + 1
-        elif total > best:
-            best, region = total, (start, place + 1)
+    first, end = best_stretch([gain(path) * len(value.split()) if kind == "text" else scores.tag
+                               for kind, value, path in tokens])
     blocks, block = [], []
-    for kind, value, path in tokens[region[0]:region[1]]:
+    for kind, value, path in tokens[first:end]:
         if kind == "text":
             if score(path) > 0:
                 block.append(value)

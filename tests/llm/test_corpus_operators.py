@@ -289,6 +289,38 @@ def test_the_body_of_a_page_is_not_furniture():
             assert main_text.main_text(f"{body}<article>{text}</article>", scores) == text.strip()
 
 
+def test_pages_without_optional_end_tags_and_with_odd_attributes():
+    scores = main_text.learn_scores([])
+    text = "Some words of the page."
+    for page, want in {
+        f"<article><p class='share'>Share this<p>{text}</article>": text,
+        f"<article><ul><li class='ad'>Buy now<li>{text}<li>{text}</ul><p>{text}</article>": "\n".join([text] * 3),
+        f"<article><table><tr><td class=promo>Offer<td>{text}<tr><td>{text}</table></article>": f"{text}\n{text}",
+        f"<article><dl><dt class='ad'>Buy<dd>{text}</dl></article>": text,
+        f"<article><ul><li><ul><li>{text}</li></ul>{text}</li></ul></article>": f"{text}\n{text}",
+        f"<article><p class='notice-board-history'>{text}</p></article>": text,
+        f"<article><p class='site-notice top'>Closed today</p><p>{text}</article>": text,
+        f"<article><p title=it's>{text}</p><p title='a > b' data-id=share>{text}</article>": f"{text}\n{text}",
+        f"<article><div class='has-sidebar'>{text}</div><div id='left-sidebar'>Links</div></article>": text,
+        "": "", "<p": "<p", "<article>" + "<p>word " * 50_000: "\n".join(["word"] * 50_000),
+    }.items():
+        assert main_text.main_text(page, scores) == want, page[:200]
+    assert main_text.main_text("<a b=" * 20_000, scores)  # a very long run of broken tags ends
+
+
+def test_best_stretch_equals_a_search_of_all_stretches():
+    rng = random.Random(3)
+    for _ in range(300):
+        gains = [rng.choice([-4, -2, -1, 0, 1, 2, 5]) for _ in range(rng.randint(0, 12))]
+        first, end = main_text.best_stretch(gains)
+        assert sum(gains[first:end]) == max(sum(gains[i:j]) for i in range(len(gains) + 1)
+                                            for j in range(i, len(gains) + 1))
+
+
+def test_an_empty_table_of_pages(spark):
+    assert main_text.extract(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
 def test_rare_labelled_pages_are_all_found(spark):
     html = F.when(F.col("id") % 1000 == 7, F.concat(F.lit("<article>"), "id")).otherwise("<p>text")
     pages = spark.range(20_000).select(F.col("id").alias("page_id"), html.alias("html"))
