@@ -8,11 +8,13 @@ Spark adds those up, and a document's rate is a function of the steps so far: no
 
 Defined cases: a NULL or empty text has no tokens and its rate follows from equal posteriors. Without
 labels, or with a single domain, every rate is 1. Domains that the targets don't name keep their
-present share. Rows are weighted one by one; repeated rows get equal rates.
+present share. Targets that no rates can meet, as when the texts of two domains can't be told apart, are met
+as nearly as the steps come, and a warning in the log names the shares reached. Rows are weighted one by one; repeated rows get equal rates.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from carelake.llm.tables import labelled_sample, text_key, written
 from carelake.llm.text_arrays import Texts, byte_grams, slices, whole_grams, words
 
+LOG = logging.getLogger(__name__)
 PER_DOMAIN = 1_000  # labelled texts of each domain that the classifier learns from at most
 GRAM, BITS = 4, 16
 STEPS = 12
@@ -127,12 +130,16 @@ def document_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, f
     metric = np.linalg.pinv(curve + 1e-9 * np.trace(curve) * np.eye(len(names)))
     rate = F.lit(1.0)
     steps: list[np.ndarray] = []
-    for _ in range(STEPS):
+    while True:
         rate = _rate(part, steps, least)
         sums = table.agg(*[F.sum(F.col("n_tokens") * rate * part[k]) for k in size]).first()
         gap = np.array(sums, float) - wanted
         if np.abs(gap).max() <= CLOSE * total:
             break
+        if len(steps) == STEPS:
+            reached = {n: f"{(g + w) / total:.4f} for {w / total:.4f}" for n, g, w in zip(names, gap, wanted, strict=True)}
+            LOG.warning("target shares not met; reached %s", reached)
+            break
         steps.append(metric @ gap)
     return table.select("doc_id", "text_key", "n_tokens", _names(names), "posterior",
                         _rate(part, steps, least).alias("rate"))

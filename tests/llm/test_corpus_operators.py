@@ -289,6 +289,15 @@ def test_the_body_of_a_page_is_not_furniture():
             assert main_text.main_text(f"{body}<article>{text}</article>", scores) == text.strip()
 
 
+def test_targets_that_no_rates_can_meet_are_reported(spark, caplog):
+    rows = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("the same words in each of them").alias("text"))
+    labels = rows.select("doc_id", F.when(F.col("doc_id") % 2 == 0, "a").otherwise("b").alias("label"))
+    mixing.document_rates(rows, labels, {"a": 0.5, "b": 0.5}).collect()
+    assert "not met" not in caplog.text
+    mixing.document_rates(rows, labels, {"a": 0.9, "b": 0.1}).collect()
+    assert "target shares not met" in caplog.text
+
+
 def test_pages_without_optional_end_tags_and_with_odd_attributes():
     scores = main_text.learn_scores([])
     text = "Some words of the page."
