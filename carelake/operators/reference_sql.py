@@ -458,6 +458,28 @@ SELECT payer_name, year, {_measures("TRUE")}
 FROM s GROUP BY payer_name, year
 """
 
+PROVIDER_READMISSION_ADJUSTED = f"""
+WITH {_FACT}, dp AS ({DIM_PATIENT}),
+s AS (SELECT fact.provider_id, fact.readmitted_30d AS r, dp.age_group, dp.gender
+      FROM fact LEFT JOIN dp ON dp.patient_id = fact.patient_id WHERE encounter_class = 'inpatient'),
+e AS (SELECT *, avg(r) OVER (PARTITION BY age_group, gender) AS expected, avg(r) OVER () AS overall FROM s)
+SELECT provider_id, count(*) AS discharges, CAST(sum(r) AS BIGINT) AS readmissions,
+       sum(expected) AS expected_readmissions, sum(r) / nullif(sum(expected), 0) AS observed_to_expected,
+       sum(r) / nullif(sum(expected), 0) * any_value(overall) AS adjusted_rate
+FROM e GROUP BY provider_id
+"""
+
+COMORBIDITY_PAIRS = f"""
+WITH c AS (SELECT DISTINCT patient_id, snomed_code FROM ({CLEAN_CONDITIONS})
+           WHERE patient_id IS NOT NULL AND snomed_code IS NOT NULL),
+n AS (SELECT snomed_code, count(*) AS patients FROM c GROUP BY snomed_code),
+p AS (SELECT a.snomed_code AS code_a, b.snomed_code AS code_b, count(*) AS patients_both
+      FROM c a JOIN c b ON a.patient_id = b.patient_id AND a.snomed_code < b.snomed_code GROUP BY ALL)
+SELECT p.*, x.patients AS patients_a, y.patients AS patients_b,
+       patients_both * (SELECT count(DISTINCT patient_id) FROM c) / (x.patients * y.patients) AS lift
+FROM p JOIN n x ON x.snomed_code = code_a JOIN n y ON y.snomed_code = code_b
+"""
+
 _SLICED = ["year", "payer_name", "encounter_class", "age_group"]
 
 
@@ -631,5 +653,7 @@ REFERENCE_SQL = {
     "claims_development": CLAIMS_DEVELOPMENT,
     "cost_concentration": COST_CONCENTRATION,
     "unmatched_references": UNMATCHED_REFERENCES,
+    "provider_readmission_adjusted": PROVIDER_READMISSION_ADJUSTED,
+    "comorbidity_pairs": COMORBIDITY_PAIRS,
     "measures_from_summaries": MEASURES_FROM_SUMMARIES,
 }

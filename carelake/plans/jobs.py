@@ -17,6 +17,7 @@ from carelake.operators import census, claims, follow_up, references
 from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import measures as ms
+from carelake.operators import populations
 from carelake.operators import readmission as rd
 from carelake.operators import star, summaries
 from carelake.plans import changes
@@ -364,6 +365,17 @@ def unmatched_references(spark, source_dir):
                        [link("encounter_id", "fact_encounters", fact, "encounter_id")])})
 
 
+def provider_readmission_adjusted(spark, source_dir):
+    """Each provider's readmissions against those expected from its patients' age and gender."""
+    return populations.provider_readmission_adjusted(_inpatient_fact(spark, source_dir, "provider_id"),
+                                                     dim_patient(spark, source_dir))
+
+
+def comorbidity_pairs(spark, source_dir):
+    """Conditions that patients have together, with their lift over chance."""
+    return populations.comorbidity_pairs(clean_conditions(spark, source_dir))
+
+
 # ---------------------------------------------------------------- measures
 MEASURED = ["total_claim_cost", "payer_coverage"]
 
