@@ -182,6 +182,19 @@ def test_rule_counts_and_verdicts(spark):
     assert text_rules.judge(rows, labels.limit(0)).where("kept").count() == 60
 
 
+def test_every_labelled_text_sets_the_quality_threshold(spark):
+    # Made-up texts. The only bad ones are those whose ids come last in the order of a hash.
+    ids = spark.range(21_000).withColumnRenamed("id", "doc_id")
+    bad = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(5).collect()]
+    is_bad = F.col("doc_id").isin(bad)
+    word = F.transform(F.sequence(F.lit(1), F.lit(55)), lambda n: F.concat(
+        F.when(is_bad, "#|#|").otherwise("w"), (n * 7919 + F.col("doc_id")).cast("string")))
+    documents = ids.select("doc_id", F.array_join(word, " ").alias("text"))
+    labels = ids.select("doc_id", F.when(is_bad, 0).otherwise(1).alias("quality"))
+    dropped = text_rules.judge(documents, labels).where("not kept")
+    assert {r.doc_id for r in dropped.collect()} >= set(bad)
+
+
 def _labelled(spark, texts):
     return spark.createDataFrame([(i, t, label) for i, (t, label) in enumerate(texts)],
                                  "doc_id long, text string, label string")
