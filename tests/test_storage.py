@@ -32,6 +32,21 @@ def test_csv_landing_keeps_awkward_values(spark):
     assert landing.read_landing(spark, root, "encounters", "2020-01-01").count() == 1
 
 
+def test_landed_files_are_compressed_and_load_as_they_come(spark):
+    root = new_work_dir(spark, "t-landing")
+    rows = [encounter(f"e{i}", "p", "2020-01-01", None, ingest_date=dt.date(2020, 1, 1 + i % 3)) for i in range(30)]
+    landing.land_batches(landed(spark, "encounters", rows), root, "encounters")
+    read = landing.read_landing(spark, root, "encounters")
+    assert all(r[0].endswith(".csv.gz") for r in read.select("_source_file").distinct().collect())
+    lake = Lake(spark, root)
+    lake.append_bronze(read, "encounters", clustered=True)
+    assert lake.read_bronze("encounters").count() == 30
+    one = read.where("ingest_date = '2020-01-02'").limit(4)
+    lake.append_bronze(one, "encounters", clustered=True)
+    held = {r.ingest_date.day: r["count"] for r in lake.read_bronze("encounters").groupBy("ingest_date").count().collect()}
+    assert held == {1: 10, 2: 4, 3: 10}
+
+
 def test_half_written_version_is_never_read(spark):
     lake = Lake(spark, new_work_dir(spark, "t-versions"))
     lake.replace_table(spark.range(3), "gold", "t")
