@@ -5,7 +5,7 @@ pass the Luhn check, and international phone numbers. These always count.
 
 People also write such data otherwise ("jane (at) mail dot org", "(212) 555-0100"). Generous generators
 propose spans that may be such, overlapping ones too. For each kind, gradient-boosted trees judge a span by
-its format and by what surrounds it. They learn from the corpus: exact spans, rewritten in the ways people
+its format and by what surrounds it. They learn from all texts: exact spans, rewritten in the ways people
 disguise them, are what to look for. Proposals that no exact format covers are what to leave alone, and so
 are harmless look-alikes such as card numbers with a wrong digit. A threshold for each kind, set on texts kept out of training, lets through hardly any of the latter. Of
 overlapping proposals the likeliest stays.
@@ -18,15 +18,21 @@ Long texts are read whole; each pattern passes over a text once.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.tables import written
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int]
 
@@ -49,8 +55,10 @@ PROPOSALS = {
 MARKS = re.compile(r"[0-9@]|[(\[]at| dot ")
 
 AROUND = 40  # characters on either side that a span is judged by
-LEARN_TEXTS = 20_000  # texts with digits or an at sign that the trees learn from, about
-PER_TEXT = 50  # proposals of one text that enter training at most
+LESSONS = 10_000  # lessons of one text that a task holds at a time
+PART_ROWS = 50_000  # lessons that one set of trees learns from, about
+PARTS = 64  # sets of trees at most; beyond that each learns from more
+STEPS = 1000  # log odds are told apart to this part of one when a threshold is set
 FALSE_SHARE = 0.001  # of the proposals to leave alone that may pass a threshold
 
 
@@ -163,13 +171,14 @@ def overlaps(span: Span, others: list[Span]) -> bool:
 def lessons(text: str) -> Iterator[tuple[str, int, list[float]]]:
     """Kind, label and features of what a text has to teach."""
     exact = exact_spans(text)
-    covered = [s for spans in exact.values() for s in spans]
+    starts, ends = (sorted(s[side] for spans in exact.values() for s in spans) for side in (0, 1))
     rng = random.Random(len(text))
-    found = [(kind, span) for kind, span in proposals(text) if not overlaps(span, covered)]
-    for kind, span in rng.sample(found, min(PER_TEXT, len(found))):
+    found = [(kind, span) for kind, span in proposals(text)
+             if bisect_left(starts, span[1]) == bisect_right(ends, span[0])]  # overlaps no exact span
+    for kind, span in rng.sample(found, len(found)):
         yield kind, 0, features(text, span)
     found = [(kind, span) for kind in KINDS for span in exact[kind]]
-    for kind, (start, end) in rng.sample(found, min(PER_TEXT, len(found))):
+    for kind, (start, end) in rng.sample(found, len(found)):
         before, after = text[max(0, start - 2 * AROUND):start], text[end:end + 2 * AROUND]
         around = re.findall(r"[^\W\d_]+", before + " " + after)
         made = [(1, own) for own in disguises(kind, text[start:end])]
@@ -236,46 +245,90 @@ class Trees:
         return 1 / (1 + np.exp(-total))
 
 
-def train(kinds: np.ndarray, labels: np.ndarray, rows: np.ndarray, held: np.ndarray) -> dict[str, tuple[Trees, float]]:
-    """Trees and threshold of each kind that has both labels; ``held`` rows only set the threshold."""
-    model = {}
-    for kind in KINDS:
-        own = kinds == kind
-        fit, rest = own & ~held, own & held
-        if len(np.unique(labels[fit])) < 2:
-            continue
-        trees = Trees(rows[fit], labels[fit])
-        # Few kept-out rows can't show a small share of errors; those of training then count too.
-        wrong = np.sort(trees.score(rows[(rest | fit) & (labels == 0)]))
-        model[kind] = trees, max(0.5, float(wrong[-1 - int(FALSE_SHARE * len(wrong))]) + 1e-6)
-    return model
+class Committee:
+    """Several sets of trees, each learned from rows of its own; their mean is the score."""
 
+    def __init__(self, members: list[Trees]):
+        self.members = members
 
-def learn(documents: DataFrame) -> dict[str, tuple[Trees, float]]:
-    """Learn what disguised data looks like from about ``LEARN_TEXTS`` texts, drawn by a hash of their row."""
-    marked = documents.select("doc_id", "text").where(F.col("text").rlike(MARKS.pattern))
-    share = min(1.0, LEARN_TEXTS / max(marked.count(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30))
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        return np.mean([trees.score(rows) for trees in self.members], axis=0)
 
+
+def all_lessons(documents: DataFrame) -> DataFrame:
+    """``kind, label, features, held, place`` of everything that the texts have to teach, one row each.
+
+    A third of the texts, by a hash of their row, is ``held`` back from training. ``place`` numbers the rows
+    from that hash on, which deals them out evenly.
+    """
     def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(*lesson, held) for text, held in zip(batch["text"].to_pylist(), batch["held"].to_pylist(),
-                                                           strict=True) for lesson in lessons(text)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.int32()),
-                 pa.array([x[2] for x in found], pa.list_(pa.float64())), pa.array([x[3] for x in found], pa.bool_())],
-                ["kind", "label", "features", "held"])
-
-    rows = (marked.where(drawn < int(share * (1 << 30))).select("text", (drawn % 3 == 0).alias("held"))
-            .mapInArrow(teach, "kind string, label int, features array<double>, held boolean").toPandas())
-    if not len(rows):
+            for text, drawn in zip(batch["text"], batch["drawn"].to_pylist(), strict=True):
+                found, place = lessons(text.as_py()), drawn // 3
+                while some := list(islice(found, LESSONS)):
+                    kinds, labels, rows = zip(*some, strict=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(kinds), pa.array(labels, pa.int32()), pa.array(list(np.array(rows, float))),
+                         pa.array([drawn % 3 == 0] * len(some)), pa.array(range(place, place + len(some)), pa.int64())],
+                        ["kind", "label", "features", "held", "place"])
+                    place += len(some)
+
+    marked = documents.select("doc_id", "text").where(F.col("text").rlike(MARKS.pattern))
+    return (marked.select("text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)).alias("drawn"))
+            .mapInArrow(teach, "kind string, label int, features array<double>, held boolean, place long"))
+
+
+def train(rows: pd.DataFrame) -> pd.DataFrame:
+    """Trees from one part of the lessons of one kind."""
+    table, labels = np.array(rows["features"].tolist()), rows["label"].to_numpy()
+    order = np.lexsort((*table.T, labels))  # sums don't depend on the order of rows
+    return pd.DataFrame({"kind": rows["kind"].iloc[:1], "part": rows["part"].iloc[:1],
+                         "trees": [pickle.dumps(Trees(table[order], labels[order]))]})
+
+
+def learn(documents: DataFrame) -> dict[str, tuple[Committee, float]]:
+    """Trees and threshold of each kind that has both labels, learned from all texts.
+
+    Lessons are dealt out into parts of about ``PART_ROWS``; each part grows trees, side by side.
+    """
+    taught = written(all_lessons(documents), "lessons")
+    fit = taught.where("not held")
+    sizes = {r.kind: max(1, min(PARTS, round(r.n / PART_ROWS))) for r in fit.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("labels")).where("labels = 2").collect()}
+    if not sizes:
         return {}
-    table = np.array(rows["features"].tolist())
-    order = np.lexsort((*table.T, rows["label"], rows["kind"]))  # sums don't depend on the order of rows
-    return train(*(x[order] for x in (rows["kind"].to_numpy(), rows["label"].to_numpy(), table, rows["held"].to_numpy())))
+    parts = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])[F.col("kind")]
+    grown = (fit.where(parts.isNotNull()).withColumn("part", F.pmod("place", parts))
+             .select("kind", "part", "label", "features").groupBy("kind", "part")
+             .applyInPandas(train, "kind string, part long, trees binary").collect())
+    committees = {kind: Committee([pickle.loads(r.trees) for r in sorted(grown, key=lambda r: r.part) if r.kind == kind])
+                  for kind in KINDS if kind in sizes}
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kinds = batch["kind"].to_numpy(zero_copy_only=False)
+            rows = batch["features"].flatten().to_numpy().reshape(len(kinds), -1)
+            scores = np.zeros(len(kinds))
+            for kind in set(kinds):
+                scores[kinds == kind] = committees[kind].score(rows[kinds == kind])
+            scores = np.clip(scores, 2.0 ** -53, 1 - 2.0 ** -53)  # finite log odds
+            steps = np.maximum(np.ceil(np.log(scores / (1 - scores)) * STEPS), 0).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([batch["kind"], pa.array(steps)], ["kind", "step"])
+
+    # Kept-out rows alone may be too few to show a small share of errors; those of training count too.
+    wrong = (taught.where(parts.isNotNull() & (F.col("label") == 0)).select("kind", "features")
+             .mapInArrow(judge, "kind string, step long")
+             .groupBy("kind", "step").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).toPandas())
+    model = {}
+    for kind, committee in committees.items():
+        own = wrong[wrong["kind"] == kind]
+        passing = own["n"].cumsum().to_numpy()
+        at = own["step"].iloc[np.searchsorted(passing, int(FALSE_SHARE * passing[-1]), "right")]
+        model[kind] = committee, float(1 / (1 + np.exp(-at / STEPS)))
+    return model
 
 
-def all_spans(texts: list[str], model: dict[str, tuple[Trees, float]]) -> list[tuple[list, list]]:
+def all_spans(texts: list[str], model: dict[str, tuple[Committee, float]]) -> list[tuple[list, list]]:
     """Exact and all spans of each text as ``(start, number of the kind, end)``, in order."""
     exact, rows, places = [], {kind: [] for kind in model}, {kind: [] for kind in model}
     for number, text in enumerate(texts):

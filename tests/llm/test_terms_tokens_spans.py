@@ -207,6 +207,15 @@ def test_disguised_data_is_added_and_lookalikes_are_not(pages):
     assert [personal_data._written(spans) for _, spans in found] == list(wanted.values())
 
 
+def test_every_text_and_span_teaches(spark):
+    # Addresses and numbers are made up for this test.
+    text = " ".join(f"user{i}@mail.example.com or 555 010 {1000 + i}" for i in range(120))
+    found = Counter((kind, label) for kind, label, _ in personal_data.lessons(text))
+    assert found["email", 1] >= 120 and found["phone", 0] == 120
+    many = spark.range(30_000).selectExpr("id AS doc_id", "concat('call 555 010 ', 1000 + id % 9000) AS text")
+    assert personal_data.all_lessons(many).count() == 30_000
+
+
 def test_trees_learn_what_one_split_cannot():
     rng = np.random.default_rng(4)
     rows = rng.random((2000, 3))
