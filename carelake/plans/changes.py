@@ -23,7 +23,7 @@ from carelake.operators import cleaning as cl
 from carelake.operators import history as hist
 from carelake.operators import star
 from carelake.operators.dedupe import latest_per_key
-from carelake.sources.lake import Lake, cluster_by_date, exists, list_names
+from carelake.sources.lake import CODEC, Lake, cluster_by_date, exists, list_names
 from carelake.sources.tables import SOURCE_TABLES
 
 KEYS = {"silver/encounters": ["encounter_id"], "silver/conditions": ["patient_id", "encounter_id", "snomed_code"],
@@ -75,7 +75,7 @@ class ChangingTable:
                                                    F.lit(None).alias("after")))
                 rows = rows.groupBy(*self.keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
                 rows = rows.filter(~F.col("before").eqNullSafe(F.col("after")))
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=CODEC)
         return self.spark.read.parquet(path)
 
 

@@ -32,6 +32,14 @@ def test_csv_landing_keeps_awkward_values(spark):
     assert landing.read_landing(spark, root, "encounters", "2020-01-01").count() == 1
 
 
+def test_lake_tables_are_packed_tightly(spark):
+    lake = Lake(spark, new_work_dir(spark, "t-packed"))
+    lake.append_bronze(landed(spark, "encounters", [encounter("e", "p", "2020-01-01", None)]), "encounters")
+    lake.replace_table(spark.range(3), "silver", "ids")
+    for table in (lake.read_bronze("encounters"), lake.read_table("silver", "ids")):
+        assert table.count() and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
+
+
 def test_landed_files_are_compressed_and_load_as_they_come(spark):
     root = new_work_dir(spark, "t-landing")
     rows = [encounter(f"e{i}", "p", "2020-01-01", None, ingest_date=dt.date(2020, 1, 1 + i % 3)) for i in range(30)]
