@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from carelake.plans import refresh as rf
 from carelake.session import new_work_dir
 from carelake.sources import landing
-from carelake.sources.lake import Lake
+from carelake.sources.lake import Lake, cluster_by_date
 from tests.rows import encounter, landed
 
 
@@ -55,6 +55,18 @@ def test_landed_files_are_compressed_and_load_as_they_come(spark):
     assert held == {1: 10, 2: 4, 3: 10}
 
 
+def test_only_rows_scattered_over_dates_are_moved_before_a_write(spark):
+    def days(number):
+        return spark.range(0, 4000, 1, 20).select("id", F.date_add(F.lit(dt.date(2020, 1, 1)), number).alias("ingest_date"))
+
+    ordered, scattered = days((F.col("id") / 200).cast("int")), days((F.col("id") % 20).cast("int"))
+    assert cluster_by_date(ordered) is ordered
+    lake = Lake(spark, new_work_dir(spark, "t-dates"))
+    for name, df in (("ordered", ordered), ("scattered", scattered)):
+        lake.append_bronze(df, name)
+        assert lake.read_bronze(name).count() == 4000 and len(lake.read_bronze(name).inputFiles()) <= 40
+
+
 def test_half_written_version_is_never_read(spark):
     lake = Lake(spark, new_work_dir(spark, "t-versions"))
     lake.replace_table(spark.range(3), "gold", "t")
