@@ -14,6 +14,7 @@ from carelake.session import new_work_dir
 from carelake.sources import landing
 from carelake.sources.lake import Lake
 from carelake.sources.tables import SOURCE_TABLES, read_source
+from tests.rows import encounter, landed
 
 
 def _tables(lake):
@@ -41,6 +42,18 @@ def test_late_and_corrected_batches_give_the_tables_of_a_fresh_refresh(spark, sf
     assert Lake(spark, root).versions("gold", "fact_encounters") == versions
 
 
+def test_a_stopped_refresh_keeps_the_tables_it_has_finished(spark):
+    rows = {"encounters": [encounter("e1", "p1", "2020-01-01T00:00:00Z", "2020-01-02T00:00:00Z")],
+            "patients": [{"Id": "p1", "BIRTHDATE": "1950-01-01"}]}
+    tables = {t: landed(spark, t, rows.get(t, [{}])) for t in SOURCE_TABLES}
+    lake = Lake(spark, new_work_dir(spark, "t-stopped"))
+    with pytest.raises(rf.RefreshHalted):
+        rf.refresh(spark, tables, lake.root, halt_after="gold-fact")
+    rf.refresh(spark, tables, lake.root)
+    assert {t: len(lake.versions("gold", t)) for t in rf.GOLD_TABLES} == dict.fromkeys(rf.GOLD_TABLES, 1)
+    assert lake.read_table("gold", "agg_utilization_monthly").first().encounters == 1
+
+
 def test_dates_and_instants_need_their_full_pattern(spark):
     row = spark.createDataFrame([("2019", "10:22:00", "2019-02-03Tjunk", "2019-02-03T10:22:00Z")],
                                 "a string, b string, c string, d string")
