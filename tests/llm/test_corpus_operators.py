@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm import (
     byte_pairs,
+    count_min,
     exact_copies,
     good_texts,
     languages,
@@ -128,6 +129,10 @@ def test_linked_groups_match_brute_force(documents, size, percent):
         (i, len(sets[i]), root[i]) for i in sets}
 
 
+def test_sketch_in_each_worker_stays_small_for_any_corpus():
+    assert near_copies.sketch_width(1 << 45) * count_min.ROWS // 8 <= 64 << 20
+
+
 @pytest.mark.parametrize("percent", [60, 80, 90])
 def test_bitmaps_keep_every_set_that_links(percent):
     rng = np.random.default_rng(percent)
