@@ -128,3 +128,13 @@ def test_refresh_resumes_after_any_stage(spark, stop):
     assert _sizes(rf.refresh(spark, tables, root)) == straight
     fact = {r.encounter_id: r.readmitted_30d for r in lake.read_table("gold", "fact_encounters").collect()}
     assert fact == {"e1": 1, "e2": 0}
+
+
+def test_fact_is_laid_out_by_patient_for_lookups(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    rows = [(f"p{i * 37 % 100:02}", f"e{i:03}") for i in range(300)]
+    lake.replace_table(spark.createDataFrame(rows, "patient_id string, encounter_id string"), "gold", "fact_encounters")
+    rf.order_for_lookups(lake)
+    stored = lake.read_table("gold", "fact_encounters").select("*", "_metadata.file_name").collect()
+    stored.sort(key=lambda r: r.file_name)  # files are numbered in order of patients, and so are the rows in each
+    assert [(r.patient_id, r.encounter_id) for r in stored] == sorted(rows)
